@@ -137,14 +137,14 @@ def peak_top_k(counts: DataFrame, cfg: LeaderboardConfig = DEFAULT) -> DataFrame
 # ---------------------------------------------------------------------------
 
 
-def _dedup_rank(entries: DataFrame, group: list[str], k: int) -> DataFrame:
+def best_per_song_top_k(entries: DataFrame, group: list[str], k: int) -> DataFrame:
     """Per group: keep each song's best entry, then the first ``k`` songs in rank order."""
     best = entries.groupBy(*group, "song_id").agg(F.max(_peak_key()).alias("best"))
     flat = best.select(*group, "song_id", *_unpack_peak())
     return top_k_per_window(flat, k, partition=tuple(group))
 
 
-def _records(charts: DataFrame, seed: DataFrame | None) -> DataFrame:
+def record_entries(charts: DataFrame, seed: DataFrame | None) -> DataFrame:
     """Chart entries that beat every earlier count of the same song.
 
     Only these can ever change a board. ``order_key`` is the entry's window end;
@@ -171,6 +171,7 @@ def board_history(
     cfg: LeaderboardConfig = DEFAULT,
     seed: DataFrame | None = None,
     keep_peak_bounds: bool = False,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """The running peak board after each window, labelled by that window.
 
@@ -191,15 +192,23 @@ def board_history(
     3. within a bucket, each window takes that seed plus the bucket's entries up
        to its own end, keeps each song's best entry and ranks the first K.
 
+    ``points`` optionally says when each board is read: rows ``window_start,
+    window_end, point`` give the board over entries of windows ending at or
+    before ``point``, labelled by that window. By default every chart window is
+    read at its own end.
+
     Returns ``window_start, window_end, rank, song_id, song_name, artist,
     play_count`` (plus ``peak_start, peak_end`` with ``keep_peak_bounds``).
     """
     k = cfg.k
     spark = charts.sparkSession
-    records = _records(charts, seed)
-    windows = charts.select("window_start", "window_end").distinct()
+    records = record_entries(charts, seed)
+    if points is None:
+        windows = charts.select("window_start", "window_end").distinct().withColumn("point", F.col("window_end"))
+    else:
+        windows = points.select("window_start", "window_end", "point")
 
-    bounds = windows.agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi")).first()
+    bounds = windows.agg(F.min("point").alias("lo"), F.max("point").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return _empty_board(spark, keep_peak_bounds)
     lo_bucket = bounds["lo"] // cfg.board_bucket_ms
@@ -214,12 +223,12 @@ def board_history(
         "bucket",
         F.when(F.col("order_key") < F.lit(-(2**61)), F.lit(0).cast("bigint")).otherwise(bucket_of("order_key")),
     )
-    windows = windows.withColumn("bucket", bucket_of("window_end"))
+    windows = windows.withColumn("bucket", bucket_of("point"))
 
     # Step 2a: block summaries. Level L, block j covers buckets [j * 2^L, (j + 1) * 2^L).
     level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
     leveled = records.select("*", level).withColumn("block", F.expr("bucket >> level"))
-    blocks = _dedup_rank(leveled, ["level", "block"], k).drop("rank")
+    blocks = best_per_song_top_k(leveled, ["level", "block"], k).drop("rank")
 
     # Step 2b: each bucket's covering blocks, one per set bit of b.
     need = windows.select("bucket").distinct()
@@ -229,17 +238,19 @@ def board_history(
         .withColumn("block", F.expr("(bucket >> level) - 1"))
     )
     seeds = cover.join(blocks, ["level", "block"]).drop("level", "block")
-    seeds = _dedup_rank(seeds, ["bucket"], k).drop("rank")
+    seeds = best_per_song_top_k(seeds, ["bucket"], k).drop("rank")
 
     # Step 3: per window, the bucket seed plus this bucket's entries so far.
-    wins = windows.select("bucket", F.col("window_start").alias("w_start"), F.col("window_end").alias("w_end"))
+    wins = windows.select(
+        "bucket", F.col("window_start").alias("w_start"), F.col("window_end").alias("w_end"), "point"
+    )
     from_seed = wins.join(seeds, "bucket").select("bucket", "w_start", "w_end", *PEAK_COLUMNS)
-    # Entries in a window's own bucket are chart rows, so their window end is their time.
+    # Entries in a point's own bucket are chart rows, so their window end is their time.
     in_bucket = records.select(F.col("bucket").alias("r_bucket"), *PEAK_COLUMNS)
     from_bucket = wins.join(
-        in_bucket, (F.col("bucket") == F.col("r_bucket")) & (F.col("window_end") <= F.col("w_end"))
+        in_bucket, (F.col("bucket") == F.col("r_bucket")) & (F.col("window_end") <= F.col("point"))
     ).select("bucket", "w_start", "w_end", *PEAK_COLUMNS)
-    boards = _dedup_rank(from_seed.unionByName(from_bucket), ["bucket", "w_start", "w_end"], k)
+    boards = best_per_song_top_k(from_seed.unionByName(from_bucket), ["bucket", "w_start", "w_end"], k)
     cols = [
         F.col("w_start").alias("window_start"),
         F.col("w_end").alias("window_end"),

@@ -99,6 +99,14 @@ def archive_board_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.board_history(archive_window_chart(spark, tables_dir), DEFAULT)
 
 
+def archive_approx_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate per-window top 100 with counts off by at most 0.5% of the window's plays."""
+    from hitparade.operators.approx import approx_window_top_k
+
+    plays = archive(spark, tables_dir).select("song_id", "timestamp")
+    return approx_window_top_k(plays, DEFAULT, error=0.005)
+
+
 def seeded_peak_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart the leaderboard from stored peaks: stored peaks merged with the archive's, top K."""
     stored = read_peak_state(spark, table_path(tables_dir, "peak_state"))
