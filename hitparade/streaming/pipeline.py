@@ -95,9 +95,12 @@ def start_clean_topic(
     )
 
 
-def read_clean_topic(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+def read_clean_topic(spark: SparkSession, layout: StreamLayout, max_files_per_trigger: int | None = None) -> DataFrame:
     """The clean record table as a stream, in the order its files were committed."""
-    return spark.readStream.schema(TOPIC_RECORD).parquet(layout.clean_topic)
+    reader = spark.readStream.schema(TOPIC_RECORD)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(layout.clean_topic)
 
 
 def start_quarantine(
