@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hitparade.config import DEFAULT, LeaderboardConfig
 from hitparade.schemas import CHART_COLUMNS, PEAK_COLUMNS, RANKED_PEAK_COLUMNS
+from hitparade.session import materialize
 
 
 def rank_order(key: str = "song_id") -> list[Column]:
@@ -202,7 +203,9 @@ def board_history(
     """
     k = cfg.k
     spark = charts.sparkSession
-    records = record_entries(charts, seed)
+    # The chart is read several times below; start each read from one stored copy.
+    charts = materialize(charts.select(*PEAK_COLUMNS), "board_candidates")
+    records = materialize(record_entries(charts, seed), "board_records")
     if points is None:
         windows = charts.select("window_start", "window_end").distinct().withColumn("point", F.col("window_end"))
     else:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC for any timestamp text, ANSI arithmetic, and
-# adaptive execution to coalesce small shuffles and split skewed ones.
+# Settings the jobs expect: UTC for any timestamp text, and adaptive execution
+# to coalesce small shuffles and split skewed ones.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -36,14 +37,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, board state and lineage cuts all live under it, so
-    they survive the loss of any executor. The cluster must name it.
+    they survive the loss of any executor. A cluster must name it; only a
+    local-mode session, whose one machine is the whole cluster, gets a fresh
+    folder of its own when it names none.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+        root = tempfile.mkdtemp(prefix="hitparade-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage: later steps that use the result several times start from
+    the stored table instead of recomputing it, and a lost executor costs a
+    re-read, not a recomputation of everything upstream.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
