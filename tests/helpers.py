@@ -11,7 +11,7 @@ import hitparade
 PLANS = Path(hitparade.__file__).resolve().parent / "plans"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (PLANS / f"{name}.sql").read_text()
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 
-from reference_parser import parse
+from plain_parser import parse
 
 SIZE, SLIDE, DELAY = 3_600_000, 300_000, 10_000
 

@@ -1,4 +1,4 @@
-"""Batch charts, peaks and boards equal their reference SQL run by DuckDB.
+"""Batch charts, peaks and boards equal the SQL stating them, run by DuckDB.
 
 Runs on the smallest table folder and on the odd copy, whose nulls, repeated
 rows and odd timestamps exercise the label tie-breaks and 1970 windows.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck
-from helpers import assert_same_rows, reference_sql
+from helpers import assert_same_rows, expected_sql
 from hitparade.plans import charts, outputs
 
 CASES = [
@@ -33,16 +33,16 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, query):
+def test_matches_expected_sql(spark, data_root, folder, name, query):
     tables = str(data_root / folder)
     actual = query(spark, tables).toPandas()
-    expected = duck(tables).execute(reference_sql(name)).df()
+    expected = duck(tables).execute(expected_sql(name)).df()
     assert_same_rows(actual, expected)
 
 
 def test_chart_backfill_table_equals_window_chart(spark, small_dir):
     table = outputs.chart_backfill_job(spark, small_dir).toPandas()
-    expected = duck(small_dir).execute(reference_sql("window_top_k")).df()
+    expected = duck(small_dir).execute(expected_sql("window_top_k")).df()
     assert_same_rows(table, expected)
 
 

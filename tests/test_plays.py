@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from hitparade.functions import plays as P
 from hitparade.plans import charts, outputs, topic
-from reference_parser import FIELDS, parse
+from plain_parser import FIELDS, parse
 
 GOOD = '{"song_id": "song_001", "user_id": "user_042", "timestamp": 1705312800000, "song_name": "Alpha", "artist": "Ann"}'
 
@@ -62,7 +62,7 @@ def test_coercion_and_rejection(classified, i):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_parse_matches_reference_parser(spark, data_root, folder):
+def test_parse_matches_plain_python_rules(spark, data_root, folder):
     records = topic.topic_records(spark, str(data_root / folder))
     got = P.classify(records).select("value", "reason", *P.play_columns()).toPandas()
     for row in got.itertuples(index=False):
