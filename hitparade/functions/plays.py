@@ -93,6 +93,26 @@ def play_columns() -> list[Column]:
     return cols + [event_time(millis).alias("event_time")]
 
 
+def record_event_time(records: DataFrame, fallback: Column | None = None) -> DataFrame:
+    """Event time of every record, plays or not: ``*records, event_time``.
+
+    A play's event time comes from its payload ``timestamp``. A record whose
+    timestamp cannot be read at all (not a JSON object, or no ``timestamp``
+    key) gets ``fallback``, for example ``F.current_timestamp()``, or null when
+    no fallback is given. Such records are never plays, so the fallback never
+    moves a play; it only places invalid records in time for monitoring.
+    """
+    classified = classify(records)
+    readable = F.col("reason").isNull() | (
+        (F.col("reason") == F.lit(MISSING_FIELD)) & F.array_contains(F.json_object_keys(F.col("value")), "timestamp")
+    )
+    from_payload = event_time(coerce_millis(F.col("_payload.timestamp")))
+    stamped = F.when(readable, from_payload)
+    if fallback is not None:
+        stamped = F.coalesce(stamped, fallback)
+    return classified.withColumn("event_time", stamped).drop("_payload", "reason")
+
+
 def parse_plays(records: DataFrame, keep: tuple[str, ...] = ("topic_partition", "record_offset")) -> DataFrame:
     """Typed plays from records: ``*keep`` plus the five fields and ``event_time``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hitparade.config import DAILY, DEFAULT, LISTENER_DAY, TUMBLING_HOUR, LeaderboardConfig
 from hitparade.operators import ranking, windows
+from hitparade.session import run_folder
 from hitparade.sources.tables import read_archive, read_peak_state, table_path
 
 
@@ -78,10 +79,16 @@ def archive_artist_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def archive_pane_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window counts and labels rolled up from per-five-minute partial counts."""
-    panes = windows.pane_counts(archive(spark, tables_dir))
-    return windows.roll_up_panes(panes)
+def archive_pane_rollup(spark: SparkSession, tables_dir: str, pane_table: str | None = None) -> DataFrame:
+    """Window counts and labels rolled up from per-five-minute partial counts.
+
+    The partial counts are written as a table first (``pane_table``, or a fresh
+    folder under the checkpoint root), so other windows or reruns can roll up
+    from them without reading the archive again.
+    """
+    path = pane_table or run_folder(spark, "pane_counts")
+    windows.pane_counts(archive(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return windows.roll_up_panes(spark.read.parquet(path))
 
 
 def archive_peak_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ before anything is parsed or counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitparade.config import DEFAULT, LeaderboardConfig
 from hitparade.functions import plays as P
@@ -76,13 +77,30 @@ def topic_backfill(
     ``board_history`` (one row per board window and rank) and ``final_board``
     (the last board, as the peak top K). Returns the table paths.
     """
-    paths = {name: f"{out}/{name}" for name in ("quarantine", "board_history", "final_board")}
-    plays = P.apply_error_mode(records, "quarantine", quarantine_path=paths["quarantine"])
+    paths = {name: f"{out}/{name}" for name in ("classified", "quarantine", "board_history", "final_board")}
+    # Classify every record once and store the result, so the topic is scanned
+    # and de-duplicated once for both the quarantine table and the plays.
+    classified = P.classify(records).select(
+        "topic_partition",
+        "record_offset",
+        "record_time",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "reason",
+        *P.play_columns(),
+    )
+    classified.write.mode("overwrite").parquet(paths["classified"])
+    stored = spark.read.parquet(paths["classified"])
+    stored.where(F.col("reason").isNotNull()).select(
+        "topic_partition", "record_offset", "record_time", "value", "reason"
+    ).write.mode("overwrite").parquet(paths["quarantine"])
+    plays = stored.where(F.col("reason").isNull())
     counts = windows.latest_attributes(plays, cfg)
     chart = ranking.window_top_k(counts, cfg)
     history = ranking.board_history(chart, cfg)
     history.write.mode("overwrite").parquet(paths["board_history"])
-    ranking.peak_top_k(counts, cfg).write.mode("overwrite").parquet(paths["final_board"])
+    # The final board is the top K of peaks among chart entries: a song's first
+    # peak window always has the song in its own top K.
+    ranking.top_k_peaks(ranking.peak_counts(chart), cfg.k).write.mode("overwrite").parquet(paths["final_board"])
     return paths
 
 

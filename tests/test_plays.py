@@ -121,3 +121,18 @@ def test_published_plays_parse_back(spark, odd_dir):
     want = archive.fillna({"song_id": "null", "user_id": "null", "song_name": "null", "artist": "null"})
     key = FIELDS
     assert sorted(map(tuple, back[key].astype(str).values)) == sorted(map(tuple, want[key].astype(str).values))
+
+
+def test_fallback_time_only_reaches_unreadable_records(spark, classified):
+    from pyspark.sql import functions as F
+
+    rows = [(i, 0, None, value) for i, (_, value, _, _) in enumerate(CASES)]
+    records = spark.createDataFrame(rows, "record_offset bigint, topic_partition int, record_time timestamp, value string")
+    fallback = dt.datetime(2030, 1, 1)
+    out = P.record_event_time(records, F.lit(fallback)).toPandas().set_index("record_offset")
+    for i, (_, value, reason, _) in enumerate(CASES):
+        stamped = out.loc[i, "event_time"].replace(tzinfo=None)
+        if reason is None:
+            assert stamped == dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(classified.loc[i, "timestamp"]))
+        elif reason == "malformed":
+            assert stamped == fallback
