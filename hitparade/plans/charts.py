@@ -82,12 +82,12 @@ def archive_artist_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_pane_rollup(spark: SparkSession, tables_dir: str, pane_table: str | None = None) -> DataFrame:
     """Window counts and labels rolled up from per-five-minute partial counts.
 
-    The partial counts are written as a table first (``pane_table``, or a fresh
-    folder under the checkpoint root), so other windows or reruns can roll up
+    The partial counts are written as a table first (``pane_table``, which must
+    not exist yet, or a fresh folder under the checkpoint root), so other windows or reruns can roll up
     from them without reading the archive again.
     """
     path = pane_table or run_folder(spark, "pane_counts")
-    windows.pane_counts(archive(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    windows.pane_counts(archive(spark, tables_dir)).write.parquet(path)
     return windows.roll_up_panes(spark.read.parquet(path))
 
 

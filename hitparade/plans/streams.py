@@ -193,9 +193,9 @@ def backfill_then_stream(
 
     handover = f"{layout.root}/handover_plays"
     open_plays = archive.where(F.col("timestamp") > F.lit(handover_mark - size))
-    open_plays.select(*[f.name for f in PLAY.fields], P.event_time(F.col("timestamp")).alias("event_time")).write.mode(
-        "overwrite"
-    ).parquet(handover)
+    open_plays.select(*[f.name for f in PLAY.fields], P.event_time(F.col("timestamp")).alias("event_time")).write.parquet(
+        handover
+    )
 
     _replay_clean(spark, layout, topic_path, cfg)
     plays_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PLAY.fields) + ", event_time timestamp"

@@ -73,7 +73,8 @@ def topic_backfill(
 ) -> dict[str, str]:
     """Replay a topic in batch: quarantine bad records, rebuild the board history.
 
-    Writes under ``out``: ``quarantine`` (invalid records with reason),
+    Writes under ``out``, which must not exist yet: ``classified`` (every
+    record once, with its reason and parsed fields), ``quarantine`` (invalid records with reason),
     ``board_history`` (one row per board window and rank) and ``final_board``
     (the last board, as the peak top K). Returns the table paths.
     """
@@ -88,19 +89,19 @@ def topic_backfill(
         "reason",
         *P.play_columns(),
     )
-    classified.write.mode("overwrite").parquet(paths["classified"])
+    classified.write.parquet(paths["classified"])
     stored = spark.read.parquet(paths["classified"])
     stored.where(F.col("reason").isNotNull()).select(
         "topic_partition", "record_offset", "record_time", "value", "reason"
-    ).write.mode("overwrite").parquet(paths["quarantine"])
+    ).write.parquet(paths["quarantine"])
     plays = stored.where(F.col("reason").isNull())
     counts = windows.latest_attributes(plays, cfg)
     chart = ranking.window_top_k(counts, cfg)
     history = ranking.board_history(chart, cfg)
-    history.write.mode("overwrite").parquet(paths["board_history"])
+    history.write.parquet(paths["board_history"])
     # The final board is the top K of peaks among chart entries: a song's first
     # peak window always has the song in its own top K.
-    ranking.top_k_peaks(ranking.peak_counts(chart), cfg.k).write.mode("overwrite").parquet(paths["final_board"])
+    ranking.top_k_peaks(ranking.peak_counts(chart), cfg.k).write.parquet(paths["final_board"])
     return paths
 
 

@@ -1,8 +1,8 @@
 """Where results go: the topic, text folders, tables and the console.
 
 Batch writes go through Spark's file committer, so a retried task never leaves
-a second copy; each job writes to its own folder and replaces it whole, which
-makes reruns idempotent.
+a second copy. Folders are written once and must not exist yet; only the chart
+table replaces data on purpose, one date partition at a time.
 """
 
 from __future__ import annotations
@@ -39,16 +39,16 @@ def publish_to_folder(messages: DataFrame, path: str) -> None:
 
     JSON escapes line breaks inside strings, so a message never spans lines.
     """
-    messages.select("value").write.mode("overwrite").text(path)
+    messages.select("value").write.text(path)
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
     """Store rendered reports as JSON lines ``{window_start, window_end, report}``.
 
-    The folder is replaced whole, so a rerun or a retried task never stores a
+    The folder is written once by one job, so a retried task never stores a
     report twice, and the text round-trips exactly, line breaks included.
     """
-    reports.select("window_start", "window_end", "report").write.mode("overwrite").json(path)
+    reports.select("window_start", "window_end", "report").write.json(path)
 
 
 def read_reports(spark, path: str) -> DataFrame:
@@ -57,7 +57,7 @@ def read_reports(spark, path: str) -> DataFrame:
 
 def write_messages(messages: DataFrame, path: str) -> None:
     """Store ``window_end, value`` messages as JSON lines."""
-    messages.select("window_end", "value").write.mode("overwrite").json(path)
+    messages.select("window_end", "value").write.json(path)
 
 
 def read_messages(spark, path: str) -> DataFrame:
