@@ -1,4 +1,4 @@
-"""Parameters shared by every leaderboard job, with the defaults of the original job."""
+"""Parameters shared by every leaderboard job, with their defaults."""
 
 from __future__ import annotations
 

@@ -132,7 +132,7 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_board_stream_job(spark: SparkSession, tables_dir: str, console: bool = False) -> DataFrame:
-    """The original job end to end: topic, parse (quarantine), counts, peak board, text reports.
+    """The peak-board job end to end: topic, parse (quarantine), counts, peak board, text reports.
 
     Live, it runs with a 30-second trigger and ``console=True`` prints each
     report on the executors' standard output; here it replays the landed topic
@@ -229,7 +229,7 @@ def backfill_then_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def board_per_window_song(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's literal emission: the whole board after each (window, song) count."""
+    """Per-count emission: the whole board after each (window, song) count."""
     from hitparade.operators.emission import board_per_count
     from hitparade.plans.topic import topic_records
 

@@ -57,7 +57,7 @@ def board_writer(
 
     Writes ``charts``, ``boards`` (one row per board window and rank) and, with
     ``render``, ``reports`` under ``out``; ``console`` also prints every report
-    on the executors' standard output, as the original job did.
+    on the executors' standard output.
     ``window_filter`` may adjust the closed counts first (for a handed-over
     backfill).
     """
