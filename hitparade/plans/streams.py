@@ -23,6 +23,11 @@ from hitparade.streaming import pipeline as S
 
 _COUNT_OUT = ["window_start", "window_end", "song_id", "play_count"]
 
+# A replay reads at most this many landed files per micro-batch, so the
+# watermark advances and closed windows leave the state as the replay goes,
+# instead of one batch holding every window of the whole topic.
+REPLAY_FILES_PER_BATCH = 64
+
 
 def _tables_glob(tables_dir: str, *names: str) -> str:
     """A file-stream path naming landed tables of ``tables_dir``."""
@@ -35,7 +40,7 @@ def _layout(spark: SparkSession, job: str) -> S.StreamLayout:
 
 
 def _replay_clean(spark: SparkSession, layout: S.StreamLayout, path: str, cfg: LeaderboardConfig) -> None:
-    records = read_landed_stream(spark, path)
+    records = read_landed_stream(spark, path, max_files_per_trigger=REPLAY_FILES_PER_BATCH)
     S.await_all(S.start_clean_topic(records, layout, cfg, available_now=True))
 
 
@@ -47,10 +52,12 @@ def _replay_counts(
     error_mode: str = "quarantine",
     quarantine: bool = False,
 ):
-    clean = S.read_clean_topic(spark, layout)
+    clean = S.read_clean_topic(spark, layout, REPLAY_FILES_PER_BATCH)
     started = []
     if quarantine:
-        started.append(S.start_quarantine(S.read_clean_topic(spark, layout), layout, cfg, available_now=True))
+        started.append(
+            S.start_quarantine(S.read_clean_topic(spark, layout, REPLAY_FILES_PER_BATCH), layout, cfg, available_now=True)
+        )
     counts = S.closed_window_counts(S.stream_plays(clean, error_mode), cfg)
     main = S.start_counts(counts, layout, cfg, available_now=True, sink=sink)
     S.await_all(main, *started)
@@ -200,7 +207,7 @@ def backfill_then_stream(
     _replay_clean(spark, layout, topic_path, cfg)
     plays_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PLAY.fields) + ", event_time timestamp"
     handed = spark.readStream.schema(plays_schema).parquet(handover)
-    stream = handed.unionByName(S.stream_plays(S.read_clean_topic(spark, layout), "quarantine"))
+    stream = handed.unionByName(S.stream_plays(S.read_clean_topic(spark, layout, REPLAY_FILES_PER_BATCH), "quarantine"))
 
     def after_handover(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("window_end") > F.lit(handover_mark)).drop("latest_ts")
