@@ -28,6 +28,8 @@ CASES = [
     ("seeded_peak_top_k", charts.seeded_peak_top_k),
     ("peak_state_upsert", outputs.peak_state_upsert_job),
     ("peak_board_history", charts.archive_board_history),
+    ("chart_report", outputs.render_chart_reports),
+    ("render_report", outputs.render_board_reports),
 ]
 
 
