@@ -20,6 +20,7 @@ from hitparade.sources.tables import read_archive, table_path
 from hitparade.sources.topic import read_landed_stream
 from hitparade.streaming import board as B
 from hitparade.streaming import pipeline as S
+from hitparade.streaming.jobs import start_peak_board_job, start_window_chart_job
 
 _COUNT_OUT = ["window_start", "window_end", "song_id", "play_count"]
 
@@ -141,25 +142,28 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peak_board_stream_job(spark: SparkSession, tables_dir: str, console: bool = False) -> DataFrame:
     """The peak-board job end to end: topic, parse (quarantine), counts, peak board, text reports.
 
-    Live, it runs with a 30-second trigger and ``console=True`` prints each
-    report on the executors' standard output; here it replays the landed topic
-    and returns the stored reports.
+    Live, ``streaming.jobs.start_peak_board_job`` runs the same queries with a
+    30-second trigger, and ``console=True`` prints each report on the
+    executors' standard output; here they replay the landed topic and the
+    stored reports are returned.
     """
-    cfg = DEFAULT
     layout = _layout(spark, "peak_board_stream_job")
-    _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages"), cfg)
-    sink = B.board_writer(layout.output, layout.board_state, cfg, render=True, console=console)
-    _replay_counts(spark, layout, cfg, sink=sink, quarantine=True)
+    records = read_landed_stream(spark, _tables_glob(tables_dir, "play_messages"), REPLAY_FILES_PER_BATCH)
+    queries = start_peak_board_job(
+        spark, records, layout.root, console=console, available_now=True, max_files_per_trigger=REPLAY_FILES_PER_BATCH
+    )
+    S.await_all(*queries)
     return B.read_reports(spark, layout.output)
 
 
 def window_chart_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documented job: each closed window's top-100 chart, written once."""
-    cfg = DEFAULT
+    """The window-chart job: each closed window's top-100 chart, written once."""
     layout = _layout(spark, "window_chart_stream_job")
-    _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages"), cfg)
-    sink = B.chart_writer(f"{layout.output}/charts", cfg)
-    _replay_counts(spark, layout, cfg, sink=sink, quarantine=True)
+    records = read_landed_stream(spark, _tables_glob(tables_dir, "play_messages"), REPLAY_FILES_PER_BATCH)
+    queries = start_window_chart_job(
+        spark, records, layout.root, available_now=True, max_files_per_trigger=REPLAY_FILES_PER_BATCH
+    )
+    S.await_all(*queries)
     return B.read_batches(spark, f"{layout.output}/charts", CHART_COLUMNS)
 
 

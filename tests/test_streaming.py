@@ -153,3 +153,37 @@ def bounds_from(plays):
     from lateness_model import bounds as _bounds
 
     return _bounds(plays)
+
+
+def test_kafka_shaped_records_feed_the_job_without_dedup(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from hitparade.sources.topic import distinct_records, from_kafka_rows
+    from hitparade.streaming.jobs import start_peak_board_job
+
+    # Kafka-shaped rows built from the landed records: each offset once, payload as bytes.
+    landed = distinct_records(spark.read.parquet(f"{small_dir}/play_messages.parquet"))
+    kafka_like = landed.select(
+        F.lit("song-plays").alias("topic"),
+        F.col("topic_partition").alias("partition"),
+        F.col("record_offset").alias("offset"),
+        F.col("record_time").alias("timestamp"),
+        F.col("value").cast("binary").alias("value"),
+    )
+    kafka_like.write.parquet(str(tmp_path / "kafka"))
+    raw = spark.readStream.schema(kafka_like.schema).parquet(str(tmp_path / "kafka"))
+    records = from_kafka_rows(raw)
+    assert dict(records.dtypes)["value"] == "string"
+    root = str(tmp_path / "job")
+    S.await_all(*start_peak_board_job(spark, records, root, dedupe=False, available_now=True))
+    streamed = B.read_board_history(spark, f"{root}/output").toPandas()
+    reports = B.read_reports(spark, f"{root}/output").toPandas()
+    assert len(streamed) > 0 and set(reports.window_end) == set(streamed.window_end)
+    quarantined = spark.read.parquet(f"{root}/quarantine").count()
+    assert quarantined == topic_invalid(spark, small_dir)
+
+
+def topic_invalid(spark, tables_dir):
+    from hitparade.plans import topic
+
+    return topic.quarantine_topic(spark, tables_dir).count()
