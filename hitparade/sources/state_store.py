@@ -58,3 +58,9 @@ class VersionedTable:
         path = self.path(version)
         df.write.mode("overwrite").parquet(path)
         return path
+
+    def remove(self, version: int) -> None:
+        """Delete one version folder. Callers remove only versions they wrote themselves."""
+        fs, path = self._fs_path(self.path(version))
+        if fs.exists(path):
+            fs.delete(path, True)

@@ -9,7 +9,8 @@ is state between batches, kept as a versioned table of at most K rows:
 * it writes its outputs under ``batch=b`` with overwrite, so a retry replaces
   rather than duplicates them;
 * it writes board version ``b`` last; that version becomes visible only once
-  complete.
+  complete, and versions older than ``b``'s seed that this writer wrote in the
+  same run are then removed.
 
 K rows of state are enough: the K-th count on the board only ever rises, so a
 song that falls off can come back only with a count above its forgotten peak.
@@ -62,6 +63,8 @@ def board_writer(
     backfill).
     """
     spark_state: dict = {}
+    # Board versions this writer has written in this run, oldest first.
+    written: list[int] = []
 
     def write(counts: DataFrame, batch_id: int) -> None:
         spark = counts.sparkSession
@@ -91,6 +94,13 @@ def board_writer(
         merged = peaks if seed is None else ranking.merge_peaks(seed, peaks)
         board = ranking.top_k_peaks(merged, cfg.k).select(*PEAK_COLUMNS)
         table.write(board, batch_id)
+        # Keep this batch's seed for a retry of this batch; older versions this
+        # run wrote are no longer read, so the state folder stays small.
+        if batch_id not in written:
+            written.append(batch_id)
+        for old in [v for v in written if previous is not None and v < previous]:
+            table.remove(old)
+            written.remove(old)
 
     return write
 
