@@ -24,9 +24,10 @@ from hitparade.streaming.jobs import start_peak_board_job, start_window_chart_jo
 
 _COUNT_OUT = ["window_start", "window_end", "song_id", "play_count"]
 
-# A replay reads at most this many landed files per micro-batch, so the
-# watermark advances and closed windows leave the state as the replay goes,
-# instead of one batch holding every window of the whole topic.
+# A replay reads at most this many landed files per micro-batch of the
+# clean-topic query. The counting query then reads whole clean-topic batches:
+# one of them is written as one file per hash partition, and splitting it would
+# reorder arrival and turn on-time plays late.
 REPLAY_FILES_PER_BATCH = 64
 
 
@@ -53,15 +54,16 @@ def _replay_counts(
     error_mode: str = "quarantine",
     quarantine: bool = False,
 ):
-    clean = S.read_clean_topic(spark, layout, REPLAY_FILES_PER_BATCH)
+    clean = S.read_clean_topic(spark, layout)
     started = []
     if quarantine:
         started.append(
-            S.start_quarantine(S.read_clean_topic(spark, layout, REPLAY_FILES_PER_BATCH), layout, cfg, available_now=True)
+            S.start_quarantine(S.read_clean_topic(spark, layout), layout, cfg, available_now=True)
         )
     counts = S.closed_window_counts(S.stream_plays(clean, error_mode), cfg)
     main = S.start_counts(counts, layout, cfg, available_now=True, sink=sink)
     S.await_all(main, *started)
+    S.write_progress_metrics(spark, main, f"{layout.root}/metrics")
     return main
 
 
@@ -91,6 +93,7 @@ def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _layout(spark, "late_plays")
     _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages"), cfg)
     query = _replay_counts(spark, layout, cfg)
+    # The stream's own late-row metric is stored under the run's metrics folder.
     watermark = S.final_watermark_ms(query)
     emitted = spark.read.parquet(f"{layout.output}/window_counts")
     counted = emitted.groupBy("window_start", "window_end").agg(F.sum("play_count").alias("counted_plays"))
@@ -149,9 +152,7 @@ def peak_board_stream_job(spark: SparkSession, tables_dir: str, console: bool =
     """
     layout = _layout(spark, "peak_board_stream_job")
     records = read_landed_stream(spark, _tables_glob(tables_dir, "play_messages"), REPLAY_FILES_PER_BATCH)
-    queries = start_peak_board_job(
-        spark, records, layout.root, console=console, available_now=True, max_files_per_trigger=REPLAY_FILES_PER_BATCH
-    )
+    queries = start_peak_board_job(spark, records, layout.root, console=console, available_now=True)
     S.await_all(*queries)
     return B.read_reports(spark, layout.output)
 
@@ -160,9 +161,7 @@ def window_chart_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window-chart job: each closed window's top-100 chart, written once."""
     layout = _layout(spark, "window_chart_stream_job")
     records = read_landed_stream(spark, _tables_glob(tables_dir, "play_messages"), REPLAY_FILES_PER_BATCH)
-    queries = start_window_chart_job(
-        spark, records, layout.root, available_now=True, max_files_per_trigger=REPLAY_FILES_PER_BATCH
-    )
+    queries = start_window_chart_job(spark, records, layout.root, available_now=True)
     S.await_all(*queries)
     return B.read_batches(spark, f"{layout.output}/charts", CHART_COLUMNS)
 
@@ -211,7 +210,7 @@ def backfill_then_stream(
     _replay_clean(spark, layout, topic_path, cfg)
     plays_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PLAY.fields) + ", event_time timestamp"
     handed = spark.readStream.schema(plays_schema).parquet(handover)
-    stream = handed.unionByName(S.stream_plays(S.read_clean_topic(spark, layout, REPLAY_FILES_PER_BATCH), "quarantine"))
+    stream = handed.unionByName(S.stream_plays(S.read_clean_topic(spark, layout), "quarantine"))
 
     def after_handover(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("window_end") > F.lit(handover_mark)).drop("latest_ts")

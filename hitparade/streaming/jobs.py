@@ -31,7 +31,6 @@ def _plays_source(
     cfg: LeaderboardConfig,
     available_now: bool,
     dedupe: bool,
-    max_files_per_trigger: int | None,
 ) -> tuple[list[StreamingQuery], Callable[[], DataFrame]]:
     started: list[StreamingQuery] = []
     if dedupe:
@@ -40,7 +39,7 @@ def _plays_source(
             S.await_all(*started)
 
         def source() -> DataFrame:
-            return S.read_clean_topic(spark, layout, max_files_per_trigger)
+            return S.read_clean_topic(spark, layout)
 
     else:
 
@@ -60,7 +59,6 @@ def start_peak_board_job(
     render: bool = True,
     console: bool = False,
     available_now: bool = False,
-    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the peak-board job under ``root``; returns its running queries.
 
@@ -71,7 +69,7 @@ def start_peak_board_job(
     """
     S.configure_streaming(spark)
     layout = S.StreamLayout(root)
-    started, source = _plays_source(spark, records, layout, cfg, available_now, dedupe, max_files_per_trigger)
+    started, source = _plays_source(spark, records, layout, cfg, available_now, dedupe)
     if error_mode == "quarantine":
         started.append(S.start_quarantine(source(), layout, cfg, available_now=available_now))
     counts = S.closed_window_counts(S.stream_plays(source(), error_mode), cfg)
@@ -88,12 +86,11 @@ def start_window_chart_job(
     error_mode: str = "quarantine",
     dedupe: bool = True,
     available_now: bool = False,
-    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the window-chart job: each closed window's top K, written once under ``root/output/charts``."""
     S.configure_streaming(spark)
     layout = S.StreamLayout(root)
-    started, source = _plays_source(spark, records, layout, cfg, available_now, dedupe, max_files_per_trigger)
+    started, source = _plays_source(spark, records, layout, cfg, available_now, dedupe)
     if error_mode == "quarantine":
         started.append(S.start_quarantine(source(), layout, cfg, available_now=available_now))
     counts = S.closed_window_counts(S.stream_plays(source(), error_mode), cfg)

@@ -96,7 +96,13 @@ def start_clean_topic(
 
 
 def read_clean_topic(spark: SparkSession, layout: StreamLayout, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The clean record table as a stream, in the order its files were committed."""
+    """The clean record table as a stream, in the order its files were committed.
+
+    Leave ``max_files_per_trigger`` unset for counting: each clean-topic batch
+    is one file per hash partition, and a limit that splits a batch reorders
+    its records, making on-time plays late. Without a limit every trigger reads
+    whole committed batches.
+    """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -216,3 +222,24 @@ def final_watermark_ms(query: StreamingQuery) -> int | None:
         if mark:
             return int(datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1000)
     return None
+
+
+def write_progress_metrics(spark: SparkSession, query: StreamingQuery, path: str) -> None:
+    """Store per-batch progress: input rows, rows dropped by the watermark and the watermark.
+
+    ``numRowsDroppedByWatermark`` is the stream's own count of late rows; keeping
+    it beside the output lets monitoring follow lateness over time.
+    """
+    rows = []
+    for progress in query.recentProgress:
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0) or 0 for op in progress.get("stateOperators", []))
+        rows.append(
+            (
+                int(progress["batchId"]),
+                int(progress.get("numInputRows", 0)),
+                int(dropped),
+                progress.get("eventTime", {}).get("watermark"),
+            )
+        )
+    schema = "batch_id bigint, input_rows bigint, dropped_by_watermark bigint, watermark string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(path)

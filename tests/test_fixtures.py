@@ -139,3 +139,29 @@ def test_board_history_small_buckets_with_seed(spark):
     from helpers import assert_same_rows
 
     assert_same_rows(got, want, ["window_start", "window_end", "rank", "song_id", "play_count"])
+
+
+def test_board_per_count_matches_brute_force(spark):
+    import random
+
+    from hitparade.operators.emission import board_per_count
+
+    rng = random.Random(11)
+    rows = [play(f"s{rng.randint(0, 12):02d}", T10 + rng.randint(0, 4 * 60) * MIN) for _ in range(150)]
+    cfg = LeaderboardConfig(k=3, board_bucket_ms=30 * MIN)
+    counts = windows.latest_attributes(plays_frame(spark, rows), cfg)
+    got = board_per_count(counts, cfg).toPandas()
+    frame = counts.toPandas()
+    want = []
+    for (ws, we) in sorted(set(zip(frame.window_start, frame.window_end)), key=lambda x: x[1]):
+        here = frame[frame.window_end == we].sort_values("song_id")
+        for trigger in here.song_id:
+            seen = frame[(frame.window_end < we) | ((frame.window_end == we) & (frame.song_id <= trigger))]
+            best = seen.groupby("song_id").play_count.max()
+            ranked = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[: cfg.k]
+            for rank, (song, count) in enumerate(ranked, start=1):
+                want.append((ws, we, trigger, rank, song, count))
+    want = pd.DataFrame(want, columns=["window_start", "window_end", "trigger_song_id", "rank", "song_id", "play_count"])
+    from helpers import assert_same_rows
+
+    assert_same_rows(got, want, list(want.columns))

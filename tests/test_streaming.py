@@ -187,3 +187,17 @@ def topic_invalid(spark, tables_dir):
     from hitparade.plans import topic
 
     return topic.quarantine_topic(spark, tables_dir).count()
+
+
+def test_many_shuffle_partitions_keep_arrival_order(spark, small_dir):
+    # More hash partitions than the replay's file limit: the counting query must
+    # still read each de-duplicated batch whole.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(streams.REPLAY_FILES_PER_BATCH + 36))
+    try:
+        emitted = streams.watermarked_counts(spark, small_dir).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    records = spark.read.parquet(f"{small_dir}/play_messages.parquet").toPandas()
+    model, watermark = bounds(arrival_plays(records))
+    check_within_bounds(emitted, model, watermark)
