@@ -165,3 +165,15 @@ def test_board_per_count_matches_brute_force(spark):
     from helpers import assert_same_rows
 
     assert_same_rows(got, want, list(want.columns))
+
+
+def test_windows_when_size_is_not_a_multiple_of_the_slide(spark):
+    cfg = LeaderboardConfig(size_ms=60 * MIN, slide_ms=25 * MIN, board_bucket_ms=50 * MIN)
+    stamps = [T10, T10 + 7 * MIN, T10 + 49 * MIN + 59_999, T10 + 50 * MIN, T10 - 1]
+    out = windows.sliding_windows(plays_frame(spark, [play("A", t) for t in stamps]), cfg).toPandas()
+    for t in stamps:
+        got = sorted(out[out.timestamp == t].window_start)
+        want = [s for s in range((t // (25 * MIN) - 3) * 25 * MIN, t + 1, 25 * MIN) if s <= t < s + 60 * MIN]
+        assert got == want
+    counts = windows.window_counts(plays_frame(spark, [play("A", t) for t in stamps]), cfg).toPandas()
+    assert counts.play_count.sum() == len(out)
