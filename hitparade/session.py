@@ -18,11 +18,15 @@ REQUIRED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "hitparade", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the library's settings plus ``conf``."""
+    """Create (or reuse) a session with the library's settings plus ``conf``.
+
+    The web UI stays off unless ``conf`` turns it on: batch jobs and replays do
+    not need a server, and monitoring reads the stored progress metrics.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **conf}.items():
+    for key, value in {**REQUIRED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
