@@ -38,8 +38,13 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def configure_streaming(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, so large window state spills to disk instead of the heap."""
+    """Keep streaming state in RocksDB, so large window state spills to disk instead of the heap.
+
+    Changelog checkpointing commits each micro-batch's state changes instead of
+    uploading a snapshot every time, which shortens every trigger.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 @dataclass(frozen=True)
