@@ -96,7 +96,7 @@ def merge_peaks(stored: DataFrame, new: DataFrame) -> DataFrame:
     tagged = stored.select(*PEAK_COLUMNS).withColumn("_new", F.lit(0)).unionByName(
         new.select(*PEAK_COLUMNS).withColumn("_new", F.lit(1))
     )
-    # Stored rows win ties: on equal counts the flag 0 sorts last under "new first".
+    # On equal counts the stored row wins: its -0 beats the new row's -1.
     key = F.struct(
         F.col("play_count"),
         (-F.col("_new")).alias("neg_new"),
