@@ -40,3 +40,17 @@ def test_aggregations_combine_before_shuffling(spark, small_dir):
 def test_global_top_k_is_bounded(spark, small_dir):
     plan = plan_text(charts.archive_peak_top_k(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from hitparade.plans import outputs
+
+    results = {}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = sorted(map(tuple, outputs.render_chart_reports(spark, small_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["America/Los_Angeles"] == results["Asia/Kolkata"]
