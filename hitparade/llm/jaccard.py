@@ -8,7 +8,7 @@ The search runs in two steps:
   many texts have come last and hash values decide otherwise. Texts sharing a
   sketch shingle meet in a block. A linked pair misses every block only if none
   of the first ``SKETCH`` shingles of its union is shared, which at similarity s
-  has probability (1 - s) ** SKETCH, below 1e-12 at 0.85; sets of up to
+  has probability (1 - s) ** SKETCH, 1.3e-10 at 0.85; sets of up to
   ``SKETCH`` shingles are compared without any such chance.
 * **T-occurrence search.** Inside a block, the shingles' inverted lists are
   searched for the texts that occur on at least T lists of a query text: the
@@ -25,8 +25,7 @@ by part, so no link is lost and no task holds a whole group.
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -40,11 +39,11 @@ from hitparade.llm.components import connected_components
 from hitparade.session import materialize
 
 # Shingles of a set that lead it to blocks, and how many more are kept so that common ones can be passed over.
-SKETCH, SPARE = 16, 16
+SKETCH, SPARE = 12, 20
 # Texts in one part of a block; a shingle that more texts have is common.
 BLOCK_TEXTS = 256
 # DivideSkip's weight of merging against probing.
-MU = 0.01
+MU = 0.002
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -104,52 +103,64 @@ class _Forest:
         self.parent[b] = a
 
 
-def t_occurrence(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
-    """The ids on at least ``least`` of the sorted ``lists``, with their number of lists.
-
-    The longest lists are set aside, the others merged through a heap; an id can
-    only reach ``least`` if the merge finds it on all but the number set aside.
-    Those ids are then looked up in the long lists by binary search.
-    """
-    lists = sorted(lists, key=len)
-    if len(lists) < least:
-        return
-    aside = min(least - 1, int(least / (MU * np.log2(len(lists[-1]) + 1) + 1)))
-    short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-    for found, run in groupby(heapq.merge(*short)):
-        times = sum(1 for _ in run)
-        for k, ids in enumerate(long):
-            if times + len(long) - k < least:
-                break
-            at = bisect_left(ids, found)
-            times += at < len(ids) and ids[at] == found
-        if times >= least:
-            yield found, times
+class InvertedLists:
+    """The texts of a block by shingle, searched for texts on at least T lists of a query text."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.n = len(sets)
+        owners = np.repeat(np.arange(self.n), [len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        shingles, self.owners = shingles[order], owners[order]
+        self.starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]])
+        self.counts = np.diff(np.r_[self.starts, len(shingles)])
+        self.heads = shingles[self.starts]
+        # List number and text in one integer: sorted, so any list can be probed by binary search.
+        self.entries = np.repeat(np.arange(len(self.starts)), self.counts) * self.n + self.owners
+
+    def shared(self) -> np.ndarray:
+        """How many shingles of each text another text has too."""
+        return np.bincount(self.owners[np.repeat(self.counts > 1, self.counts)], minlength=self.n)
+
+    def search(self, query: np.ndarray, least: int, passed: Callable[[int], bool]) -> Iterator[tuple[int, int]]:
+        """Texts on at least ``least`` lists of the shingles ``query``, with that number; ``passed`` texts are skipped.
+
+        The longest lists are set aside and the others merged through a heap. A
+        text can only reach ``least`` if the merge finds it on all but the number
+        of lists set aside; those texts are then looked up in the long lists.
+        """
+        lists = np.searchsorted(self.heads, query)
+        lists = lists[self.counts[lists] > 1]
+        if len(lists) < least:
+            return
+        lists = lists[np.argsort(self.counts[lists], kind="stable")]
+        aside = min(least - 1, int(least / (MU * np.log2(self.counts[lists[-1]] + 1) + 1)))
+        short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
+        merged = heapq.merge(*(self.owners[self.starts[k] : self.starts[k] + self.counts[k]].tolist() for k in short.tolist()))
+        found = [(text, n) for text, run in groupby(merged) if (n := len(list(run))) >= least - aside and not passed(text)]
+        for some in (found[k : k + 256] for k in range(0, len(found), 256)):
+            texts, times = np.array(some).T
+            wanted = long[:, None] * self.n + texts
+            at = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+            times = times + (self.entries[at] == wanted).sum(axis=0)
+            yield from zip(texts[times >= least].tolist(), times[times >= least].tolist(), strict=True)
 
 
 def joined_in_block(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set the index of its component's first set, linked where 100 x overlap >= percent x union."""
     forest = _Forest(len(sets))
     sizes = [len(s) for s in sets]
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    shingles, owners = shingles[order], owners[order]
-    starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]])
-    counts = np.diff(np.r_[starts, len(shingles)])
+    lists = InvertedLists(sets)
     # A text can only link if others share enough of its shingles.
-    shared = np.bincount(owners[np.repeat(counts > 1, counts)], minlength=len(sets))
-    open_texts = {i for i, n in enumerate(sizes) if 100 * shared[i] >= percent * n}
+    open_texts = {i for i, n in enumerate(lists.shared().tolist()) if 100 * n >= percent * sizes[i]}
     if len(open_texts) < 2:
         return forest.parent
-    heads = shingles[starts]
-    # Pairs whose two texts are both unasked lie in one component at the end, every other pair has been asked.
+    # At the end the unasked texts lie in one component; every other pair has been asked or is connected.
     while len({forest.root(i) for i in open_texts}) > 1:
         asked = open_texts.pop()
-        at = np.searchsorted(heads, sets[asked])
-        lists = [owners[starts[k] : starts[k] + counts[k]].tolist() for k in at[counts[at] > 1].tolist()]
-        for other, overlap in t_occurrence(lists, -(-percent * sizes[asked] // 100)):
-            if other != asked and 100 * overlap >= percent * (sizes[asked] + sizes[other] - overlap):
+        connected = lambda other: forest.root(other) == forest.root(asked)
+        for other, overlap in lists.search(sets[asked], -(-percent * sizes[asked] // 100), connected):
+            if 100 * overlap >= percent * (sizes[asked] + sizes[other] - overlap):
                 forest.join(asked, other)
     return [forest.root(i) for i in range(len(sets))]
 
