@@ -33,8 +33,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         grand = parents.select(F.col("node").alias("parent"), F.col("parent").alias("top"))
         # Stored, so that the next joins meet two plain tables.
         tops = materialize(parents.join(grand, "parent").select("node", "parent", "top"), "component_tops")
-        if not tops.where("parent != top").limit(1).count() and not _open_links(links, tops):
-            return tops.select("node", F.col("top").alias("component"))
         seen = links.join(tops.select(F.col("node").alias("v"), F.col("top").alias("low")), "v").select("u", "low")
         # Each node offers its smallest neighbouring top to itself and to its parent.
         best = seen.groupBy("u").agg(F.min("low").alias("low"))
@@ -45,11 +43,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("low").alias("low"))
         )
+        before = _total(parents)
         parents = materialize(proposed.select("node", F.least("node", "low").alias("parent")), "component_parents")
+        if _total(parents) == before:
+            return parents.select("node", F.col("parent").alias("component"))
 
 
-def _open_links(links: DataFrame, tops: DataFrame) -> bool:
-    """Whether any link still joins nodes with different tops."""
-    near = links.join(tops.select(F.col("node").alias("u"), F.col("top").alias("near")), "u")
-    far = near.join(tops.select(F.col("node").alias("v"), F.col("top").alias("far")), "v")
-    return far.where("near != far").limit(1).count() > 0
+def _total(parents: DataFrame) -> object:
+    """The sum of all parents: they only ever fall, so an equal sum means that none has changed."""
+    return parents.agg(F.sum(F.col("parent").cast("decimal(38,0)"))).first()[0]
