@@ -29,10 +29,9 @@ MISSING_FIELD = "missing_field"
 
 ERROR_MODES = ("fail", "drop", "quarantine")
 
-_PAYLOAD_SCHEMA = ", ".join(f"{f} string" for f in PLAY_FIELDS) + ", _corrupt_record string"
+_PAYLOAD_SCHEMA = "array<struct<" + ", ".join(f"{f}: string" for f in PLAY_FIELDS) + ">>"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowNumericLeadingZeros": "false",
@@ -56,31 +55,34 @@ def classify(records: DataFrame, value_col: str = "value") -> DataFrame:
     of the five keys.
     """
     value = F.col(value_col)
-    payload = F.from_json(value, _PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    # As the only element of an array: a second object or stray text after the first breaks the array.
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
     keys = F.json_object_keys(value)
     malformed = (
         value.isNull()
         | ~value.rlike(_OBJECT_SHAPE)
+        | F.col("_elements").isNull()
+        | (F.size("_elements") != 1)
         | F.col("_payload").isNull()
-        | F.col("_payload._corrupt_record").isNotNull()
         | keys.isNull()
     )
     missing = F.size(F.array_except(_required_keys(), keys)) > 0
-    return records.withColumn("_payload", payload).withColumn(
-        "reason",
-        F.when(malformed, F.lit(MALFORMED)).when(missing, F.lit(MISSING_FIELD)),
-    )
+    parsed = records.withColumn("_elements", elements).withColumn("_payload", F.get("_elements", F.lit(0)))
+    reason = F.when(malformed, F.lit(MALFORMED)).when(missing, F.lit(MISSING_FIELD))
+    return parsed.withColumn("reason", reason).drop("_elements")
 
 
 def coerce_millis(text: Column) -> Column:
     """Epoch milliseconds from a JSON value's text: integer, or decimal truncated toward zero; else 0."""
-    as_decimal = text.try_cast("decimal(38,9)")
+    # A plain decimal loses its fraction as text, since a cast to fewer places would round.
+    whole = F.regexp_replace(text, r"^(\s*[+-]?[0-9]+)\.[0-9]*(\s*)$", "$1$2")
+    as_decimal = whole.try_cast("decimal(38,9)")
     return F.coalesce(as_decimal.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def event_time(millis: Column) -> Column:
     """The UTC instant of epoch milliseconds, null where it overflows a timestamp."""
-    return F.when(F.abs(millis) <= F.lit(_MAX_TIMESTAMP_MS), F.timestamp_millis(millis))
+    return F.when(millis.between(-_MAX_TIMESTAMP_MS, _MAX_TIMESTAMP_MS), F.timestamp_millis(millis))
 
 
 def play_columns() -> list[Column]:

@@ -21,9 +21,9 @@ from hitparade.config import DEFAULT, LeaderboardConfig
 
 
 def pane_start(ts: Column | str, slide_ms: int) -> Column:
-    """Start of the epoch-aligned slide-long pane holding ``ts`` (floor, also for negatives)."""
+    """Start of the epoch-aligned slide-long pane holding ``ts`` (floor, also for negatives); null if it fits no bigint."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return ts - F.pmod(ts, F.lit(slide_ms))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(slide_ms)))
 
 
 def _window_offsets(cfg: LeaderboardConfig) -> Column:
@@ -44,11 +44,12 @@ def sliding_windows(
     """
     last = pane_start(time_col, cfg.slide_ms)
     out = plays.withColumn("_i", _window_offsets(cfg)).withColumn(
-        "window_start", last - F.col("_i") * F.lit(cfg.slide_ms)
+        "window_start", F.try_subtract(last, F.col("_i") * F.lit(cfg.slide_ms))
     )
+    out = out.withColumn("window_end", F.try_add("window_start", F.lit(cfg.size_ms))).where("window_end is not null")
     if not cfg.panes_align:
-        out = out.where(F.col(time_col) < F.col("window_start") + F.lit(cfg.size_ms))
-    return out.withColumn("window_end", F.col("window_start") + F.lit(cfg.size_ms)).drop("_i")
+        out = out.where(F.col(time_col) < F.col("window_end"))
+    return out.drop("_i")
 
 
 def latest_label(*fields: str, time_col: str = "timestamp") -> Column:
@@ -74,10 +75,16 @@ def pane_counts(
     panes up with :func:`roll_up_panes` gives the same counts and labels as
     counting each window directly. This is the reusable partial-count table.
     """
-    aggs = [F.count(F.lit(1)).alias("play_count")]
-    if labels:
-        aggs.append(latest_label(*labels, time_col=time_col).alias("latest"))
-    return plays.groupBy(pane_start(time_col, cfg.slide_ms).alias("pane_start"), F.col(key)).agg(*aggs)
+    pane = pane_start(time_col, cfg.slide_ms).alias("pane_start")
+    if not labels:
+        return plays.groupBy(pane, F.col(key)).agg(F.count(F.lit(1)).alias("play_count"))
+    # Labels hardly change, so plays first shrink to one row per spelling with numbers only,
+    # which a hash aggregate can do; only those rows are sorted for the latest label.
+    spelled = plays.groupBy(pane, F.col(key).alias("_key"), *[F.col(f).alias(f"_{f}") for f in labels]).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(time_col).alias("_ts")
+    )
+    latest = F.max(F.struct(F.col("_ts").alias("ts"), *[F.col(f"_{f}").alias(f) for f in labels]))
+    return spelled.groupBy("pane_start", F.col("_key").alias(key)).agg(F.sum("_n").alias("play_count"), latest.alias("latest"))
 
 
 def roll_up_panes(
@@ -95,7 +102,9 @@ def roll_up_panes(
         raise ValueError("pane roll-up needs the window size to be a multiple of the slide")
     expanded = (
         panes.withColumn("_i", _window_offsets(cfg))
-        .withColumn("window_start", F.col("pane_start") - F.col("_i") * F.lit(cfg.slide_ms))
+        .withColumn("window_start", F.try_subtract("pane_start", F.col("_i") * F.lit(cfg.slide_ms)))
+        # Windows whose bounds fit no bigint are left out.
+        .where(F.try_add("window_start", F.lit(cfg.size_ms)).isNotNull())
         .drop("_i", "pane_start")
     )
     aggs = [F.sum("play_count").alias("play_count")]

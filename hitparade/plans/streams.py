@@ -144,13 +144,13 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{layout.output}/window_counts").select(*_COUNT_OUT)
 
 
-def peak_board_stream_job(spark: SparkSession, tables_dir: str, console: bool = False) -> DataFrame:
+def peak_board_stream_job(spark: SparkSession, tables_dir: str, console: bool = True) -> DataFrame:
     """The peak-board job end to end: topic, parse (quarantine), counts, peak board, text reports.
 
     Live, ``streaming.jobs.start_peak_board_job`` runs the same queries with a
-    30-second trigger, and ``console=True`` prints each report on the
-    executors' standard output; here they replay the landed topic and the
-    stored reports are returned.
+    30-second trigger; here they replay the landed topic. Each report is
+    printed on standard output (unless ``console`` is off), and the stored
+    reports are returned.
     """
     layout = _layout(spark, "peak_board_stream_job")
     records = read_landed_stream(spark, _tables_glob(tables_dir, "play_messages"), REPLAY_FILES_PER_BATCH)

@@ -13,15 +13,23 @@ contrast, is a new record at a new offset and counts again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from hitparade.schemas import TOPIC_RECORD
 
 RECORD_KEY = ["topic_partition", "record_offset"]
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 
+# Offsets whose deliveries one state entry of a stream remembers.
+OFFSET_BLOCK = 4096
+
 DEFAULT_TOPIC = "song-plays"
 DEFAULT_GROUP = "hitparade-leaderboard"
 
@@ -35,13 +43,13 @@ def kafka_options(
 ) -> dict[str, str]:
     """Options for Spark's Kafka source: one topic, a named consumer group, a start position.
 
-    Spark tracks offsets in the query checkpoint; the group id prefix names the
-    consumer group the broker sees.
+    Spark tracks offsets in the query checkpoint; the group is the one the broker
+    sees, so run one query per group.
     """
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
-        "groupIdPrefix": group,
+        "kafka.group.id": group,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
         **extra,
@@ -84,9 +92,13 @@ def read_landed_stream(
 
 
 def decode_values(records: DataFrame) -> DataFrame:
-    """Payloads as UTF-8 text, byte for byte: no trimming, case change or normalisation."""
+    """Payloads as UTF-8 text, byte for byte: no trimming, case change or normalisation.
+
+    A payload that is not UTF-8 becomes null, so it is quarantined as malformed
+    under its partition and offset instead of stopping the job.
+    """
     if isinstance(records.schema["value"].dataType, T.BinaryType):
-        return records.withColumn("value", F.decode(F.col("value"), "UTF-8"))
+        return records.withColumn("value", F.try_validate_utf8(F.col("value").cast("string")))
     return records
 
 
@@ -99,11 +111,37 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def distinct_stream_records(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """One row per record of a stream, remembering record ids for ``horizon`` of broker time.
+def distinct_stream_records(records: DataFrame) -> DataFrame:
+    """One row per record of a stream, however late a record or its copy arrives.
 
-    A copy arriving within the horizon of its first delivery is dropped; state
-    for older ids is evicted by the watermark on ``record_time``, so the state
-    stays bounded however long the stream runs.
+    Offsets of a partition are dense, so delivered ones are remembered as one bit
+    each, in blocks of ``OFFSET_BLOCK`` offsets. Nothing expires and no watermark
+    is involved: the first copy of a record always passes.
     """
-    return records.withWatermark("record_time", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+    keyed = records.select(*RECORD_COLUMNS).withColumns(
+        {
+            # As a number, so that no time zone comes into play on the way through pandas.
+            "record_time": F.unix_micros("record_time"),
+            "offset_block": F.shiftright("record_offset", OFFSET_BLOCK.bit_length() - 1),
+        }
+    )
+    fresh = keyed.groupBy("topic_partition", "offset_block").applyInPandasWithState(
+        _first_deliveries,
+        outputStructType="topic_partition int, record_offset bigint, record_time bigint, value string",
+        stateStructType="delivered binary",
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
+    return fresh.withColumn("record_time", F.timestamp_micros("record_time"))
+
+
+def _first_deliveries(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The rows whose offset is delivered for the first time; ``state`` holds a bit per offset of the block."""
+    packed = np.frombuffer(state.get[0], np.uint8) if state.exists else np.zeros(OFFSET_BLOCK // 8, np.uint8)
+    delivered = np.unpackbits(packed).astype(bool)
+    for frame in frames:
+        place = frame["record_offset"].to_numpy() % OFFSET_BLOCK
+        new = ~delivered[place] & ~frame["record_offset"].duplicated().to_numpy()
+        delivered[place] = True
+        yield frame.loc[new, RECORD_COLUMNS]
+    state.update((np.packbits(delivered).tobytes(),))

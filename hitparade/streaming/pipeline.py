@@ -1,10 +1,10 @@
 """Structured Streaming form of the leaderboard.
 
-The stream runs as two chained queries, each with one watermark:
+The stream runs as two chained queries:
 
 1. **clean topic**: records are de-duplicated by ``(topic_partition,
-   record_offset)`` under a watermark on broker time and appended to a record
-   table by the exactly-once file sink. Copies landed twice, and the tail a
+   record_offset)``, however late they come, and appended to a record table by
+   the exactly-once file sink. Copies landed twice, and the tail a
    restarted consumer reads again, count once. (A Kafka source tracks offsets
    in its checkpoint and can feed step 2 directly.)
 2. **window counts**: the clean records are parsed, given a watermark on
@@ -85,11 +85,10 @@ def start_clean_topic(
     layout: StreamLayout,
     cfg: LeaderboardConfig = DEFAULT,
     available_now: bool = False,
-    horizon: str = "1 hour",
     name: str = "clean_topic",
 ) -> StreamingQuery:
     """Start query 1: distinct records appended to the clean record table."""
-    distinct = distinct_stream_records(records, horizon)
+    distinct = distinct_stream_records(records)
     return (
         distinct.writeStream.queryName(name)
         .format("parquet")

@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hitparade.functions import plays as P
+from hitparade.operators import windows
 from hitparade.plans import charts, outputs, topic
+from hitparade.sources.topic import from_kafka_rows
 from plain_parser import FIELDS, parse
 
 GOOD = '{"song_id": "song_001", "user_id": "user_042", "timestamp": 1705312800000, "song_name": "Alpha", "artist": "Ann"}'
@@ -136,3 +139,32 @@ def test_fallback_time_only_reaches_unreadable_records(spark, classified):
             assert stamped == dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(classified.loc[i, "timestamp"]))
         elif reason == "malformed":
             assert stamped == fallback
+
+
+_PLAY = '{"song_id": "s", "user_id": "u", "timestamp": %s, "song_name": "n", "artist": "a"}'
+
+
+@pytest.mark.parametrize("value", [_PLAY % 1 + _PLAY % 2, _PLAY % 1 + " x}", _PLAY % 1 + ",", _PLAY % 1 + "," + _PLAY % 2])
+def test_more_than_one_object_is_malformed(spark, value):
+    """Values made up to hold text after a complete object."""
+    row = P.classify(spark.createDataFrame([(value,)], "value string")).first()
+    assert row["reason"] == P.MALFORMED
+
+
+@pytest.mark.parametrize(
+    ("text", "millis"),
+    [('"5.9999999999"', 5), ('"-5.9999999999"', -5), ("-9223372036854775808", -(2**63)), ("9223372036854775807", 2**63 - 1)],
+)
+def test_timestamps_are_cut_and_extremes_pass(spark, text, millis):
+    records = spark.createDataFrame([(0, 0, _PLAY % text)], "topic_partition int, record_offset bigint, value string")
+    plays = P.parse_plays(records)
+    assert plays.first()["timestamp"] == millis
+    assert windows.latest_attributes(plays).count() in (0, 11, 12)
+
+
+def test_a_payload_that_is_not_text_is_quarantined(spark):
+    """One made-up byte that no UTF-8 text holds."""
+    kafka = spark.createDataFrame([(0, 7, bytearray(b"\xff{}"))], "partition int, offset bigint, value binary")
+    records = from_kafka_rows(kafka.withColumn("timestamp", F.current_timestamp()))
+    bad = P.invalid_records(records).first()
+    assert (bad["record_offset"], bad["reason"]) == (7, P.MALFORMED)

@@ -201,3 +201,17 @@ def test_many_shuffle_partitions_keep_arrival_order(spark, small_dir):
     records = spark.read.parquet(f"{small_dir}/play_messages.parquet").toPandas()
     model, watermark = bounds(arrival_plays(records))
     check_within_bounds(emitted, model, watermark)
+
+
+def test_no_record_is_lost_however_the_topic_is_split(spark, small_dir, tmp_path, monkeypatch):
+    """Files hashed by record mix old and new records, so most micro-batches bring late ones."""
+    records = spark.read.parquet(f"{small_dir}/play_messages.parquet")
+    records.repartition(40, "topic_partition", "record_offset").write.parquet(f"{tmp_path}/play_messages.parquet")
+    monkeypatch.setattr(streams, "REPLAY_FILES_PER_BATCH", 8)
+    got = streams.stream_source(spark, str(tmp_path)).toPandas()
+    key = ["topic_partition", "record_offset"]
+    want = records.dropDuplicates(key).toPandas()
+    assert not got.duplicated(key).any()
+    pd.testing.assert_frame_equal(
+        got.sort_values(key, ignore_index=True)[list(want.columns)], want.sort_values(key, ignore_index=True), check_dtype=False
+    )
