@@ -29,7 +29,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # Values with a digit that may be identifiers of another kind.
-VALUE = r"(?<![\p{L}0-9._@-])[A-Za-z]*+[0-9][A-Za-z0-9]*+(?:[._@-][A-Za-z0-9]++)*+"
+VALUE = r"(?<![\p{L}0-9._@-])(?:[A-Za-z]++[._@-])*+[A-Za-z]*+[0-9][A-Za-z0-9]*+(?:[._@-][A-Za-z0-9]++)*+"
 KINDS = [*PATTERNS, "id"]
 _CONTEXT_CHARS = 40
 

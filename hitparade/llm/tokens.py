@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hitparade.llm.batches import texts_of
 from hitparade.session import run_folder
 
-# Words whose ids a worker keeps, and bytes of text it splits at a time.
-KEPT_WORDS, SLICE_BYTES = 400_000, 1 << 20
+# Words, and words without case and punctuation, whose ids a worker keeps; bytes of text it splits at a time.
+KEPT_WORDS, KEPT_CORES, SLICE_BYTES = 600_000, 600_000, 1 << 20
 _PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -40,7 +40,9 @@ class TextEncoder:
         self.ends = np.zeros(size, bool)
         if suffix:
             self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
+        self.marks_ends = bool(self.ends.any())
         self.known: dict[bytes, bytes] = {}
+        self.cores: dict[bytes, bytes] = {b"": b""}
 
     def _each(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -52,9 +54,10 @@ class TextEncoder:
         for at in range(0, len(words), 500):
             some = [w.decode() for w in words[at : at + 500]]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
-            cuts = np.flatnonzero(self.ends[ids]) + 1
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * self.dtype.itemsize).tolist()
             if len(cuts) == len(some):
-                out += [x.tobytes() for x in np.split(ids, cuts[:-1])]
+                raw = ids.tobytes()
+                out += [raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
             else:
                 out += self._each(some)
         return out
@@ -63,18 +66,20 @@ class TextEncoder:
         plain, other = [], []
         for word in words:
             core = word.rstrip(_PUNCTUATION)
-            if self.ends.any() and core.decode().isalpha():
+            # A letter may become a letter and a mark in lower case, and the mark would join the punctuation.
+            if self.marks_ends and (core.isalpha() or core.decode().lower().isalpha()):
                 plain.append((word, core.lower(), word[len(core) :]))
             else:
                 other.append(word)
-        cores = list({x for _, *parts in plain for x in parts[:1]})
-        tails = list({tail for *_, tail in plain if tail})
-        ids = dict(zip(cores, self._letters(cores), strict=True)) | dict(
-            zip(tails, self._each([t.decode() for t in tails]), strict=True)
-        )
-        ids[b""] = b""
+        if len(self.cores) > KEPT_CORES:
+            self.cores = {b"": b""}
+        ids = self.cores
+        cores = list({core for _, core, _ in plain if core not in ids})
+        ids.update(zip(cores, self._letters(cores), strict=True))
+        tails = list({tail for _, _, tail in plain if tail not in ids})
+        ids.update(zip(tails, self._each([t.decode() for t in tails]), strict=True))
         for word, core, tail in plain:
-            self.known[word] = ids[core] + ids[tail]
+            self.known[word] = ids[core] + ids[tail] if tail else ids[core]
         self.known.update(zip(other, self._each([w.decode() for w in other]), strict=True))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
