@@ -97,7 +97,9 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
         own = rows.select("doc_id", (F.reverse("lines") if backward else F.col("lines")).alias("lines"))
         own = own.select("doc_id", "lines", _doubled(F.col("lines.name"), F.col("lines.words"), n).alias("levels"))
         found = F.transform(F.col("lines"), lambda x, i: F.struct(i.alias("at"), _shortest(F.col("levels"), n, i, min_words).alias("to")))
-        own = own.select("doc_id", "lines", F.explode(F.filter(found, lambda x: x["to"].isNotNull())).alias("s"))
+        # A line that is long enough alone is the same stretch either way, so it is listed once.
+        listed = lambda x, least=int(backward): F.coalesce(x["to"]["end"] - x["at"] > least, F.lit(False))
+        own = own.select("doc_id", "lines", F.explode(F.filter(found, lambda x: listed(x))).alias("s"))
         a, b = F.get("lines", F.col("s.at"))["line"], F.get("lines", F.col("s.to.end") - 1)["line"]
         begin, end = (b, a) if backward else (a, b)
         name = F.xxhash64(F.col("s.to.name"), F.lit(backward))
