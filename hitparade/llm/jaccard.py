@@ -12,8 +12,8 @@ The search runs in two steps:
   ``SKETCH`` shingles are compared without any such chance.
 * **T-occurrence search.** Inside a block, the shingles' inverted lists are
   searched for the texts that occur on at least T lists of a query text: the
-  short lists are merged through a heap, and the long ones are only probed for
-  what the merge found (DivideSkip). Overlaps are exact.
+  short lists are merged, through a heap unless they are large, and the long ones
+  are only probed for what the merge found (DivideSkip). Overlaps are exact.
 
 Only components are asked for, so texts known to be connected are not compared
 again. Blocks above ``BLOCK_TEXTS`` are split: first each part is searched
@@ -25,8 +25,7 @@ by part, so no link is lost and no task holds a whole group.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +43,10 @@ SKETCH, SPARE = 12, 20
 BLOCK_TEXTS = 256
 # DivideSkip's weight of merging against probing.
 MU = 0.002
+# Entries up to which short lists are merged through a heap in Python.
+HEAP_ENTRIES = 256
+# More lists than any text can be on.
+NEVER = 1 << 40
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -87,20 +90,11 @@ def set_sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, print_a long, print_b long, sketch array<long>")
 
 
-class _Forest:
-    """Disjoint sets of the texts of one block."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        a, b = sorted((self.root(i), self.root(j)))
-        self.parent[b] = a
+def merged(lists: list[np.ndarray]) -> np.ndarray:
+    """Sorted lists as one sorted list, through a heap, or by numpy's merging of sorted runs where they are large."""
+    if sum(map(len, lists)) <= HEAP_ENTRIES:
+        return np.fromiter(heapq.merge(*(x.tolist() for x in lists)), np.int64)
+    return np.sort(np.concatenate(lists), kind="stable")
 
 
 class InvertedLists:
@@ -122,47 +116,53 @@ class InvertedLists:
         """How many shingles of each text another text has too."""
         return np.bincount(self.owners[np.repeat(self.counts > 1, self.counts)], minlength=self.n)
 
-    def search(self, query: np.ndarray, least: int, passed: Callable[[int], bool]) -> Iterator[tuple[int, int]]:
-        """Texts on at least ``least`` lists of the shingles ``query``, with that number; ``passed`` texts are skipped.
+    def search(self, query: np.ndarray, least: int, needed: np.ndarray) -> np.ndarray:
+        """The texts that are on at least ``needed`` lists (a number per text) of the shingles ``query``.
 
-        The longest lists are set aside and the others merged through a heap. A
-        text can only reach ``least`` if the merge finds it on all but the number
-        of lists set aside; those texts are then looked up in the long lists.
+        The longest lists, fewer than ``least``, are set aside and the others
+        merged. A text can only be found if the merge meets it on all but the
+        number of lists set aside; such texts are then looked up in the long
+        lists. ``least`` is a lower bound of what any text needs.
         """
         lists = np.searchsorted(self.heads, query)
         lists = lists[self.counts[lists] > 1]
         if len(lists) < least:
-            return
+            return np.empty(0, np.int64)
         lists = lists[np.argsort(self.counts[lists], kind="stable")]
         aside = min(least - 1, int(least / (MU * np.log2(self.counts[lists[-1]] + 1) + 1)))
         short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-        merged = heapq.merge(*(self.owners[self.starts[k] : self.starts[k] + self.counts[k]].tolist() for k in short.tolist()))
-        found = [(text, n) for text, run in groupby(merged) if (n := len(list(run))) >= least - aside and not passed(text)]
-        for some in (found[k : k + 256] for k in range(0, len(found), 256)):
-            texts, times = np.array(some).T
-            wanted = long[:, None] * self.n + texts
-            at = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
-            times = times + (self.entries[at] == wanted).sum(axis=0)
-            yield from zip(texts[times >= least].tolist(), times[times >= least].tolist(), strict=True)
+        run = merged([self.owners[self.starts[k] : self.starts[k] + self.counts[k]] for k in short.tolist()])
+        heads = np.flatnonzero(np.r_[True, run[1:] != run[:-1]])
+        texts, times = run[heads], np.diff(np.r_[heads, len(run)])
+        likely = times >= needed[texts] - aside
+        texts, times = texts[likely], times[likely]
+        found = [np.empty(0, np.int64)]
+        for at in range(0, len(texts), 256):
+            some = texts[at : at + 256]
+            wanted = long[:, None] * self.n + some
+            place = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+            total = times[at : at + 256] + (self.entries[place] == wanted).sum(axis=0)
+            found.append(some[total >= needed[some]])
+        return np.concatenate(found)
 
 
 def joined_in_block(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set the index of its component's first set, linked where 100 x overlap >= percent x union."""
-    forest = _Forest(len(sets))
-    sizes = [len(s) for s in sets]
+    first = np.arange(len(sets))
+    sizes = np.array([len(s) for s in sets], np.int64)
     lists = InvertedLists(sets)
     # A text can only link if others share enough of its shingles.
-    open_texts = {i for i, n in enumerate(lists.shared().tolist()) if 100 * n >= percent * sizes[i]}
-    if len(open_texts) < 2:
-        return forest.parent
+    unasked = np.flatnonzero(100 * lists.shared() >= percent * sizes).tolist()
+    done = np.zeros(len(sets), bool)
     # At the end the unasked texts lie in one component; every other pair has been asked or is connected.
-    while len({forest.root(i) for i in open_texts}) > 1:
-        asked = open_texts.pop()
-        connected = lambda other: forest.root(other) == forest.root(asked)
-        for other, overlap in lists.search(sets[asked], -(-percent * sizes[asked] // 100), connected):
-            if 100 * overlap >= percent * (sizes[asked] + sizes[other] - overlap):
-                forest.join(asked, other)
-    return [forest.root(i) for i in range(len(sets))]
+    while len(np.unique(first[unasked])) > 1:
+        asked = unasked.pop()
+        done[asked] = True
+        needed = -(-percent * (sizes + sizes[asked]) // (100 + percent))
+        needed[done | (first == first[asked])] = NEVER
+        linked = np.unique(first[[asked, *lists.search(sets[asked], -(-percent * int(sizes[asked]) // 100), needed)]])
+        first[np.isin(first, linked)] = linked[0]
+    return first.tolist()
 
 
 def _search(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
