@@ -25,6 +25,8 @@ JOBS = {
     "peak-counts": charts.archive_peak_counts,
     "peak-board": charts.archive_peak_top_k,
     "board-history": charts.archive_board_history,
+    "artist-board": charts.archive_artist_board,
+    "board-changes": outputs.board_changes,
     "seeded-board": charts.seeded_peak_top_k,
     "peak-state-upsert": outputs.peak_state_upsert_job,
     "chart-backfill": outputs.chart_backfill_job,

@@ -268,6 +268,38 @@ def board_history(
     return boards.select(*cols)
 
 
+def board_changes(boards: DataFrame) -> DataFrame:
+    """What changes from each board to the next: songs that ``entered``, ``left`` or ``raised`` their count.
+
+    ``boards`` is read twice, so pass a stored table. Each board is joined with the
+    one before it, moved to the next window; only the windows themselves, one row
+    each, are put in one order. Labels come from the new board, for songs that left
+    from the one before. The first board is compared with an empty one.
+    """
+    order = Window.orderBy("window_end")
+    windows = boards.select("window_start", "window_end").distinct()
+    following = windows.select(
+        F.col("window_end").alias("old_end"),
+        F.lead("window_start").over(order).alias("next_start"),
+        F.lead("window_end").over(order).alias("next_end"),
+    ).where("next_end is not null")
+    old = boards.withColumnRenamed("window_end", "old_end").join(following, "old_end").alias("old")
+    new = boards.alias("new")
+    same_song = F.col("new.song_id").eqNullSafe(F.col("old.song_id"))
+    both = new.join(old, (F.col("new.window_end") == F.col("old.next_end")) & same_song, "full")
+    left = F.col("new.play_count").isNull()
+    entered = F.col("old.play_count").isNull()
+    label = lambda name: F.when(left, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
+    return both.where(left | entered | (F.col("new.play_count") > F.col("old.play_count"))).select(
+        F.coalesce("new.window_start", "old.next_start").alias("window_start"),
+        F.coalesce("new.window_end", "old.next_end").alias("window_end"),
+        label("song_id"),
+        F.when(entered, "entered").when(left, "left").otherwise("raised").alias("change"),
+        *map(label, ["song_name", "artist", "play_count"]),
+        F.col("old.play_count").alias("previous_count"),
+    )
+
+
 def _empty_board(spark, keep_peak_bounds: bool) -> DataFrame:
     schema = (
         "window_start bigint, window_end bigint, rank bigint, song_id string, "

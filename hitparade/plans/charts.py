@@ -107,6 +107,14 @@ def archive_board_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.board_history(archive_window_chart(spark, tables_dir), DEFAULT)
 
 
+def archive_artist_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running peak board of artists: the 100 highest single-window counts so far, after every window."""
+    none = F.lit(None).cast("string")
+    chart = archive_artist_chart(spark, tables_dir).withColumnRenamed("artist", "song_id")
+    boards = ranking.board_history(chart.withColumns({"song_name": none, "artist": none}), DEFAULT)
+    return boards.select("window_start", "window_end", "rank", F.col("song_id").alias("artist"), "play_count")
+
+
 def archive_approx_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate per-window top 100 with counts off by at most 0.5% of the window's plays."""
     plays = archive(spark, tables_dir).select("song_id", "timestamp")

@@ -18,7 +18,7 @@ def expected_sql(name: str) -> str:
 def _canonical(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = []
     for rec in df[columns].itertuples(index=False, name=None):
-        rows.append(tuple(None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in rec))
+        rows.append(tuple(None if (v is None or v is pd.NA or (isinstance(v, float) and pd.isna(v))) else v for v in rec))
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

@@ -28,6 +28,7 @@ CASES = [
     ("seeded_peak_top_k", charts.seeded_peak_top_k),
     ("peak_state_upsert", outputs.peak_state_upsert_job),
     ("peak_board_history", charts.archive_board_history),
+    ("artist_peak_board", charts.archive_artist_board),
     ("chart_report", outputs.render_chart_reports),
     ("render_report", outputs.render_board_reports),
 ]
@@ -42,6 +43,15 @@ def test_matches_expected_sql(spark, data_root, folder, name, query):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_board_changes_match_expected_sql(spark, data_root, folder):
+    tables = str(data_root / folder)
+    actual = outputs.board_changes(spark, tables).toPandas()
+    boards = f"WITH board_history AS ({expected_sql('peak_board_history')})"
+    assert_same_rows(actual, duck(tables).execute(f"{boards} {expected_sql('board_changes')}").df())
+    assert set(actual.change) == {"entered", "left", "raised"}
+
+
 def test_chart_backfill_table_equals_window_chart(spark, small_dir):
     table = outputs.chart_backfill_job(spark, small_dir).toPandas()
     expected = duck(small_dir).execute(expected_sql("window_top_k")).df()
