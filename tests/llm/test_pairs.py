@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from hitparade.llm import jaccard, vectors
 from hitparade.llm.components import connected_components
@@ -30,6 +31,25 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == roots(ids[:111], links)
 
 
+@pytest.mark.parametrize("heap_entries", [0, 1 << 30])
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_block_search_matches_all_pairs(monkeypatch, heap_entries, percent):
+    """Made-up sets with more or fewer shingles replaced; both ways of merging lists."""
+    monkeypatch.setattr(jaccard, "HEAP_ENTRIES", heap_entries)
+    rng = np.random.default_rng(percent)
+    for _ in range(20):
+        base, sets = rng.integers(0, 10**6, (3, 60)), []
+        for _ in range(rng.integers(2, 60)):
+            one = base[rng.integers(3)][: rng.integers(1, 61)].copy()
+            new = rng.random(len(one)) < rng.choice([0, 0.03, 0.08, 0.2])
+            one[new] = rng.integers(0, 10**6, new.sum())
+            sets.append(np.unique(one))
+        plain = [set(x.tolist()) for x in sets]
+        n = range(len(sets))
+        links = [(i, j) for i in n for j in range(i) if 100 * len(plain[i] & plain[j]) >= percent * len(plain[i] | plain[j])]
+        assert jaccard.joined_in_block(sets, percent) == list(roots(n, links).values())
+
+
 def test_near_duplicate_texts_match_all_pairs(spark, monkeypatch):
     """Made-up texts with copies and edits; small blocks make the search split them."""
     random.seed(5)
