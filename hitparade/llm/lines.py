@@ -79,8 +79,22 @@ def _shortest(levels: Column, n: int, i: Column, min_words: int) -> Column:
     )[0]
 
 
+def _listed(lines: Column, levels: Column, n: int, min_words: int, backward: bool) -> Column:
+    """Name, first line and end of the shortest stretch from each of ``lines``, which are reversed for ``backward``."""
+    found = F.transform(lines, lambda x, i: F.struct(i.alias("at"), _shortest(levels, n, i, min_words).alias("to")))
+    # A line that is long enough alone is the same stretch either way, so it is listed once.
+    found = F.filter(found, lambda x: F.coalesce(x["to"]["end"] - x["at"] > int(backward), F.lit(False)))
+
+    def place(x: Column) -> Column:
+        a, b = F.get(lines, x["at"])["line"], F.get(lines, x["to"]["end"] - 1)["line"]
+        begin, end = (b, a) if backward else (a, b)
+        return F.struct(F.xxhash64(x["to"]["name"], F.lit(backward)).alias("name"), begin.alias("start"), (end + 1).alias("end"))
+
+    return F.transform(found, place)
+
+
 def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """(name, doc_id, start, end) of the shortest stretches that start or end with each line that has a word."""
+    """(name, doc_id, text_hash, start, end) of the shortest stretches that start or end with each line that has a word."""
     n = max(2, min_words.bit_length() + 1)
     lines = F.filter(
         F.transform(
@@ -91,44 +105,47 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
         ),
         lambda x: x["words"] > 0,
     )
-    rows = docs.select("doc_id", lines.alias("lines")).where(F.size("lines") > 0)
-    sides = []
-    for backward in (False, True):
-        own = rows.select("doc_id", (F.reverse("lines") if backward else F.col("lines")).alias("lines"))
-        own = own.select("doc_id", "lines", _doubled(F.col("lines.name"), F.col("lines.words"), n).alias("levels"))
-        found = F.transform(F.col("lines"), lambda x, i: F.struct(i.alias("at"), _shortest(F.col("levels"), n, i, min_words).alias("to")))
-        # A line that is long enough alone is the same stretch either way, so it is listed once.
-        listed = lambda x, least=int(backward): F.coalesce(x["to"]["end"] - x["at"] > least, F.lit(False))
-        own = own.select("doc_id", "lines", F.explode(F.filter(found, lambda x: listed(x))).alias("s"))
-        a, b = F.get("lines", F.col("s.at"))["line"], F.get("lines", F.col("s.to.end") - 1)["line"]
-        begin, end = (b, a) if backward else (a, b)
-        name = F.xxhash64(F.col("s.to.name"), F.lit(backward))
-        sides.append(own.select(name.alias("name"), "doc_id", begin.alias("start"), (end + 1).alias("end")))
-    return sides[0].union(sides[1])
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("ahead"))
+    rows = rows.withColumn("back", F.reverse("ahead"))
+    levels = lambda side: _doubled(F.col(f"{side}.name"), F.col(f"{side}.words"), n)
+    rows = rows.withColumns({"ahead_levels": levels("ahead"), "back_levels": levels("back")})
+    both = F.concat(
+        _listed(F.col("ahead"), F.col("ahead_levels"), n, min_words, False),
+        _listed(F.col("back"), F.col("back_levels"), n, min_words, True),
+    )
+    # A plain explode() would first filter on the array's size, and so make every array twice.
+    return rows.select("doc_id", "text_hash", F.explode_outer(both).alias("s")).where("s is not null").select(
+        "s.name", "doc_id", "text_hash", "s.start", "s.end"
+    )
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Runs of lines to delete: ``doc_id`` and ``runs``, an array of (start, end) line numbers, end exclusive.
+    """Runs of lines to delete: ``doc_id``, ``text_hash`` and ``runs``, an array of (start, end) line numbers, end exclusive.
 
     Documents are read in order of ``doc_id``; of copies within one document, which
     may overlap, the lines of the first stay. Documents without a repeated run are
-    not listed.
+    not listed. Equal rows count as one document, different texts under one id as
+    several.
     """
     stretches = materialize(_stretches(docs.where("doc_id is not null"), min_words), "line_stretches")
-    place = F.struct("doc_id", "start", "end")
+    place = F.struct("doc_id", "text_hash", "start", "end")
     firsts = stretches.groupBy("name").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
     # Stored, so that a line that many documents have can be split over tasks in the join.
     firsts = materialize(firsts.select("name", "first"), "line_firsts")
-    later = stretches.join(firsts, "name").where(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start"))
-    start = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
-    runs = later.select("doc_id", start.cast("int").alias("start"), F.col("end").cast("int").alias("end")).where("start < end")
+    later = stretches.join(firsts, "name").where(
+        F.struct("doc_id", "text_hash", "start") > F.struct("first.doc_id", "first.text_hash", "first.start")
+    )
+    own = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    start = F.when(own, F.greatest("start", "first.end")).otherwise(F.col("start"))
+    document = ["doc_id", "text_hash"]
+    runs = later.select(*document, start.cast("int").alias("start"), F.col("end").cast("int").alias("end")).where("start < end")
     # Overlapping and touching runs become one.
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    order = Window.partitionBy(*document).orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     runs = runs.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    merged = runs.groupBy(*document, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.groupBy(*document).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -137,11 +154,12 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Runs count from ``min_words`` words. All columns of ``docs`` stay; ``n_lines``
     and ``n_removed_lines`` are added in a struct named ``line_dedup``. Null texts
     stay null and have no lines; a text of which nothing is left becomes empty.
-    Rows that repeat a ``doc_id`` are treated alike.
+    Equal rows are treated alike.
     """
-    runs = repeated_lines(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropDuplicates(["doc_id"]), min_words)
-    runs = materialize(runs.withColumnRenamed("doc_id", "run_doc_id"), "line_runs")
-    joined = docs.join(runs, docs["doc_id"] == runs["run_doc_id"], "left")
+    runs = repeated_lines(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), min_words)
+    runs = materialize(runs.toDF("run_doc_id", "run_text_hash", "runs"), "line_runs")
+    same = (docs["doc_id"] == runs["run_doc_id"]) & (F.xxhash64(docs["text"]) == runs["run_text_hash"])
+    joined = docs.join(runs, same, "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: (r["start"] <= i) & (i < r["end"])))
     cleaned = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
