@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from hitparade.llm.batches import texts_of
 from hitparade.session import run_folder
 
-# Words, and words without case and punctuation, whose ids a worker keeps; bytes of text it splits at a time.
-KEPT_WORDS, KEPT_CORES, SLICE_BYTES = 600_000, 600_000, 1 << 20
-_PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Words whose ids a worker keeps; bytes of text it splits at a time.
+KEPT_WORDS, SLICE_BYTES = 1_000_000, 1 << 20
+# Punctuation between a plain letter and white space: a token of its own in any tokenizer that parts letters from it.
+_TAIL = re.compile(rb"(?<=[a-z])[!),.:;?]++(?![^\x20\x09-\x0D])")
 
 
 class TextEncoder:
@@ -41,8 +43,9 @@ class TextEncoder:
         if suffix:
             self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
         self.marks_ends = bool(self.ends.any())
+        # Whether case does not matter and punctuation may be set off from a word.
+        self.any_case = self.by_word and len(set(self._each(["Ab, cD?)", "ab , cd ?)"]))) == 1
         self.known: dict[bytes, bytes] = {}
-        self.cores: dict[bytes, bytes] = {b"": b""}
 
     def _each(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -65,27 +68,18 @@ class TextEncoder:
     def _learn(self, words: Iterable[bytes]) -> None:
         plain, other = [], []
         for word in words:
-            core = word.rstrip(_PUNCTUATION)
-            # A letter may become a letter and a mark in lower case, and the mark would join the punctuation.
-            if self.marks_ends and (core.isalpha() or core.decode().lower().isalpha()):
-                plain.append((word, core.lower(), word[len(core) :]))
-            else:
-                other.append(word)
-        if len(self.cores) > KEPT_CORES:
-            self.cores = {b"": b""}
-        ids = self.cores
-        cores = list({core for _, core, _ in plain if core not in ids})
-        ids.update(zip(cores, self._letters(cores), strict=True))
-        tails = list({tail for _, _, tail in plain if tail not in ids})
-        ids.update(zip(tails, self._each([t.decode() for t in tails]), strict=True))
-        for word, core, tail in plain:
-            self.known[word] = ids[core] + ids[tail] if tail else ids[core]
+            # A letter may become a letter and a mark in lower case, so words beyond ASCII are looked at in lower case.
+            letters = word.isalpha() or not word.isascii() and word.decode().lower().isalpha()
+            (plain if letters and self.marks_ends else other).append(word)
+        self.known.update(zip(plain, self._letters(plain), strict=True))
         self.known.update(zip(other, self._each([w.decode() for w in other]), strict=True))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian bytes of ``dtype``; a null text has none."""
         if not self.by_word:
             return self._each([(t or b"").decode() for t in texts])
+        if self.any_case:
+            texts = [_TAIL.sub(rb" \g<0>", t.lower()) if t else t for t in texts]
         words = [t.split() if t else [] for t in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > KEPT_WORDS:
