@@ -79,8 +79,9 @@ def find_values(docs: DataFrame) -> DataFrame:
         F.when(F.col("text").contains("@"), _matches(kind, pattern)) if kind == "email" else _matches(kind, pattern)
         for kind, pattern in [*PATTERNS.items(), ("id", VALUE)]
     ]
-    every = F.explode(F.flatten(F.array_compact(F.array(*arrays)))).alias("m")
-    rows = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), every)
+    # A plain explode() would first filter on the array's size, and so search every text twice.
+    every = F.explode_outer(F.flatten(F.array_compact(F.array(*arrays)))).alias("m")
+    rows = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), every).where("m is not null")
     rows = rows.select("doc_id", "text_hash", "m.*").dropDuplicates(["doc_id", "text_hash", "kind", "i"])
     order = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(order)
