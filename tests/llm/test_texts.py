@@ -48,6 +48,28 @@ def test_later_copies_of_runs_go(spark):
     assert got == dict(rows) | {2: f"{d}\nend", 6: f"{c}\n{c}"}
 
 
+def test_repeated_runs_match_all_stretches(spark):
+    """Made-up documents of short lines, none twice in a document: a line goes if any long enough run with it is in an earlier one."""
+    draw, pool = np.random.default_rng(3), [" ".join([f"w{i}"] * (i % 4 + 1)) for i in range(12)]
+    texts = []
+    for _ in range(60):
+        order = np.roll(np.arange(12), draw.integers(12))
+        order = order[: draw.integers(1, 12)]
+        if draw.random() < 0.5:
+            draw.shuffle(order)
+        texts.append([pool[i] for i in order])
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        runs = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if len(" ".join(text[a:b]).split()) >= 6]
+        gone = {i for a, b in runs if tuple(text[a:b]) in seen for i in range(a, b)}
+        seen |= {tuple(text[a:b]) for a, b in runs}
+        expected[doc] = "\n".join(line for i, line in enumerate(text) if i not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    got = lines.without_repeated_lines(docs, min_words=6).collect()
+    assert len(got) == 120
+    assert {r["doc_id"]: r["text"] for r in got} == expected
+
+
 def test_personal_data_is_found_and_masked(spark, odd_docs):
     """Addresses and numbers made up for the test."""
     text = "é a.b@c.example_x@d.example, 1.2.3.4 1.2.3.999, 4111 1111 1111 1111 +1 (017) 555-7713 x"
