@@ -113,8 +113,7 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
         _listed(F.col("ahead"), F.col("ahead_levels"), n, min_words, False),
         _listed(F.col("back"), F.col("back_levels"), n, min_words, True),
     )
-    # A plain explode() would first filter on the array's size, and so make every array twice.
-    return rows.select("doc_id", "text_hash", F.explode_outer(both).alias("s")).where("s is not null").select(
+    return rows.select("doc_id", "text_hash", F.explode(both).alias("s")).select(
         "s.name", "doc_id", "text_hash", "s.start", "s.end"
     )
 
