@@ -4,12 +4,13 @@ Two texts link when the sets of their distinct n-word shingles overlap enough.
 The search runs in two steps:
 
 * **Blocking.** Equal sets are folded into one representative. Of each set a
-  sketch is kept: its first shingles in one global order, in which shingles that
-  many texts have come last and hash values decide otherwise. Texts sharing a
-  sketch shingle meet in a block. A linked pair misses every block only if none
-  of the first ``SKETCH`` shingles of its union is shared, which at similarity s
-  has probability (1 - s) ** SKETCH, 1.3e-10 at 0.85; sets of up to
-  ``SKETCH`` shingles are compared without any such chance.
+  sketch is kept: its ``SKETCH`` lowest hashes. The lowest hashes of a pair's
+  union are a random sample of it, so the sketches of a linked pair share at least
+  ``least_shared`` shingles, except with a probability of at most ``MISS``. Sketches
+  that share T shingles also share one among all but the last T - 1 of each, in
+  whatever global order. Texts that share one of these meet in a block; rare
+  shingles come first, so that a common passage seldom makes one. Pairs whose
+  union has up to ``SKETCH`` shingles meet without any such chance.
 * **T-occurrence search.** Inside a block, the shingles' inverted lists are
   searched for the texts that occur on at least T lists of a query text: the
   short lists are merged, through a heap unless they are large, and the long ones
@@ -25,6 +26,7 @@ by part, so no link is lost and no task holds a whole group.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +39,8 @@ from hitparade.llm.batches import sorted_groups, texts_of
 from hitparade.llm.components import connected_components
 from hitparade.session import materialize
 
-# Shingles of a set that lead it to blocks, and how many more are kept so that common ones can be passed over.
-SKETCH, SPARE = 12, 20
+# Lowest hashes kept of a set, and the chance at which the sketches of a linked pair may share too few of them.
+SKETCH, MISS = 32, 1e-9
 # Texts in one part of a block; a shingle that more texts have is common.
 BLOCK_TEXTS = 256
 # DivideSkip's weight of merging against probing.
@@ -69,6 +71,16 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     return np.unique((mixed ^ (mixed >> np.uint64(32))).view(np.int64))
 
 
+def least_shared(percent: int) -> int:
+    """How many shingles two full sketches share at a similarity of ``percent`` / 100, but for a chance of ``MISS``."""
+    share, below = percent / 100, 0.0
+    for shared in range(SKETCH):
+        below += math.comb(SKETCH, shared) * share**shared * (1 - share) ** (SKETCH - shared)
+        if below > MISS:
+            return shared
+    return SKETCH
+
+
 def set_sketches(docs: DataFrame, size: int) -> DataFrame:
     """Of each (id, text): the set's size, two 64-bit fingerprints of it, and its lowest hashes."""
 
@@ -83,7 +95,7 @@ def set_sketches(docs: DataFrame, size: int) -> DataFrame:
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "print_a": pa.array([int(np.bitwise_xor.reduce(s)) if len(s) else 0 for s in sets], pa.int64()),
                     "print_b": pa.array(sums, pa.int64()),
-                    "sketch": pa.array([s[: SKETCH + SPARE] for s in sets], pa.list_(pa.int64())),
+                    "sketch": pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
                 }
             )
 
@@ -201,7 +213,7 @@ def near_duplicates(
 
     firsts = full.join(classes.select(F.col("first_id").alias("doc_id"), *same), ["doc_id", *same])
     firsts = firsts.dropDuplicates(["doc_id", *same]).select("doc_id", "sketch")
-    postings = materialize(_postings(firsts), "shingle_postings")
+    postings = materialize(_postings(firsts, percent), "shingle_postings")
     blocks = (
         postings.groupBy("token")
         .agg(
@@ -238,17 +250,19 @@ def near_duplicates(
     )
 
 
-def _postings(firsts: DataFrame) -> DataFrame:
-    """(token, doc_id) of each sketch, with common shingles moved behind the others."""
+def _postings(firsts: DataFrame, percent: int) -> DataFrame:
+    """(token, doc_id) of the shingles that lead each text to blocks: its sketch, rare ones first, without the last."""
     every = firsts.select("doc_id", F.explode("sketch").alias("token"))
-    common = materialize(
-        every.groupBy("token").count().where(F.col("count") > BLOCK_TEXTS).select("token"), "common_shingles"
-    )
-    held = every.join(common, "token").groupBy("doc_id").agg(F.sort_array(F.collect_list("token")).alias("common"))
+    common = every.groupBy("token").agg(F.count("*").alias("texts")).where(F.col("texts") > BLOCK_TEXTS)
+    common = materialize(common, "common_shingles")
+    by_count = F.sort_array(F.collect_list(F.struct("texts", "token")))
+    held = every.join(common, "token").groupBy("doc_id").agg(by_count["token"].alias("common"))
     none = F.array().cast("array<long>")
     marked = firsts.join(held, "doc_id", "left").withColumn("common", F.coalesce("common", none))
     ordered = F.concat(F.array_except("sketch", "common"), "common")
-    return marked.select("doc_id", F.explode(F.slice(ordered, 1, SKETCH)).alias("token"))
+    # A small set is its own sketch, of which a linked one shares its part.
+    shared = F.least(F.lit(least_shared(percent)), F.ceil(F.size("sketch") * percent / 100)).cast("int")
+    return marked.select("doc_id", F.explode(F.slice(ordered, 1, F.size("sketch") - shared + 1)).alias("token"))
 
 
 def _still_apart(member: DataFrame, found: DataFrame) -> DataFrame:

@@ -73,6 +73,15 @@ def test_near_duplicate_texts_match_all_pairs(spark, monkeypatch):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_texts_that_add_words_stay_in_a_large_group(spark):
+    """Made-up texts that hold one common text whole and add words of their own, up to a fifth of their shingles."""
+    common = " ".join(f"w{i}" for i in range(204))
+    added = [" ".join(f"own{i}x{k}" for k in range(50)) for i in range(600)]
+    docs = spark.createDataFrame([(0, common), *((i, f"{common} {words}") for i, words in enumerate(added, 1))], "doc_id long, text string")
+    found = jaccard.near_duplicates(docs, size=5, percent=80)
+    assert [r["doc_id"] for r in found.where("component_id != 0").collect()] == []
+
+
 def test_odd_and_empty_tables(spark, odd_docs):
     assert jaccard.near_duplicates(odd_docs).count() == odd_docs.count()
     assert jaccard.near_duplicates(odd_docs.limit(0)).count() == 0
