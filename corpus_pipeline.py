@@ -30,8 +30,8 @@ def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    copies = jaccard.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    """Keep the first document of each group whose five-word shingles overlap by 80 % or more."""
+    copies = jaccard.near_duplicates(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
