@@ -4,9 +4,9 @@ E-mail and IP addresses, card numbers and telephone numbers are found by fixed
 patterns with checks. They then serve as seeds: the words before them are
 contexts, a context is trusted when nearly all identifier-like values that
 follow it anywhere are known, and every value after a trusted context becomes
-known as well, wherever else it stands. A few rounds of this over the graph of
-contexts and values find identifiers that no fixed pattern describes. All work
-is done by DataFrame functions.
+known as well, wherever else it stands. Repeated over the graph of contexts and
+values until nothing new is found, this finds identifiers that no fixed pattern
+describes. All work is done by DataFrame functions.
 
 Positions are code points, ends exclusive. The expressions match what their plain
 forms match; possessive repeats and look-behinds only keep them from trying a long
@@ -102,28 +102,27 @@ def _unclaimed(values: DataFrame) -> DataFrame:
     return marked.where((F.col("kind") != "id") | free).drop("before_end", "after_start")
 
 
-def learn_identifiers(values: DataFrame, rounds: int = 3, min_known: int = 10, min_share: float = 0.9) -> DataFrame:
+def learn_identifiers(values: DataFrame, min_known: int = 10, min_share: float = 0.9) -> DataFrame:
     """Values of kind ``id`` that trusted contexts disclose, one column ``value``.
 
     A context is the one or two words before a value. It is trusted when at least
     ``min_known`` distinct values after it are known and these are ``min_share`` of
-    all distinct values after it.
+    all distinct values after it. Known values only become more, so the search ends.
     """
     words = F.filter(F.split(F.lower("before"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     last = lambda n: F.when(F.size(words) >= n, F.array_join(F.slice(words, -n, n), " "))
     graph = values.select(F.explode(F.array_compact(F.array(last(1), last(2)))).alias("context"), "value", (F.col("kind") != "id").alias("known"))
     graph = materialize(graph.groupBy("context", "value").agg(F.max("known").alias("known")), "context_values")
     learnt = graph.select("value").limit(0)
-    for _ in range(rounds):
+    while True:
         marked = graph.join(learnt.withColumn("new", F.lit(True)), "value", "left")
         known = F.col("known") | F.coalesce("new", F.lit(False))
         scored = marked.groupBy("context").agg(F.sum(known.cast("long")).alias("known"), F.count("*").alias("n"))
         trusted = materialize(scored.where((F.col("known") >= min_known) & (F.col("known") >= min_share * F.col("n"))).select("context"), "trusted_contexts")
         found = materialize(graph.where("not known").join(trusted, "context").select("value").union(learnt).distinct(), "learnt_values")
         if found.count() == learnt.count():
-            break
+            return learnt
         learnt = found
-    return learnt
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -92,3 +92,10 @@ def test_contexts_disclose_unseen_identifiers(spark):
     docs = spark.createDataFrame([*seeds, (50, "please contact badge-77123 today"), (51, "about 123456 things")], "doc_id long, text string")
     found = private.personal_spans(docs).where("exists(found, s -> s.kind = 4)")
     assert [r["doc_id"] for r in found.collect()] == [50]
+
+
+def test_identifiers_are_learnt_through_long_chains(spark):
+    """Made-up values: each context shares one value with the next, the first of them a known address."""
+    chain = [("email", "a@x.example", "c0"), *(("id", f"id-{i + d}000", f"c{i}") for i in range(6) for d in (0, 1) if i + d)]
+    learnt = private.learn_identifiers(spark.createDataFrame(chain, "kind string, value string, before string"), min_known=1, min_share=0.5)
+    assert sorted(r["value"] for r in learnt.collect()) == [f"id-{i}000" for i in range(1, 7)]
