@@ -4,7 +4,8 @@ A text becomes a vector of its one- to three-byte letter n-grams: counts on a lo
 scale, weighted by how rare an n-gram is, scaled to length one. Each language has
 several centroids, since its texts come in several styles; a text takes the
 language of the centroid at the smallest cosine distance and is rejected if even
-that is far.
+that is far, measured by how near labelled texts come to centroids fitted without
+them. Short texts fill few cells and come less near, so less is asked of them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from hitparade.llm.batches import texts_of
 
 CELLS = 2048
+# A text is far if its cosine is below this share of what labelled texts of its length reach.
+MARGIN = 0.45
 # Letters in lower case and all bytes of other scripts stay; anything else separates words.
 _LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
@@ -47,11 +50,13 @@ def weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Centroids:
-    """What a fit leaves: n-gram rarities and unit centroids with their languages."""
+    """What a fit leaves: n-gram rarities, unit centroids with their languages, and the median cosine and filled cells of labelled texts."""
 
     rarity: np.ndarray
     vectors: np.ndarray
     languages: np.ndarray
+    usual_cosine: float
+    usual_cells: float
 
     def nearest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The language of each unit vector's nearest centroid, and the cosine to it."""
@@ -59,6 +64,11 @@ class Centroids:
         best = cosines.argmax(axis=1)
         return self.languages[best], np.clip(cosines[np.arange(len(rows)), best], 0, 1)
 
+    def least_cosine(self, counts: np.ndarray) -> np.ndarray:
+        """The cosine below which texts with these n-gram counts are far; it falls with the root of the cells they fill."""
+        filled = (counts > 0).sum(axis=1)
+        return MARGIN * self.usual_cosine * np.sqrt(np.minimum(1, filled / self.usual_cells))
+
 
 def cluster(rows: np.ndarray, k: int, passes: int = 10) -> np.ndarray:
     """Up to ``k`` unit centroids of unit vectors; the first starts at the mean, each next at the worst served vector."""
@@ -78,8 +88,9 @@ def fit_centroids(
     """Fit on the rows with text and language.
 
     N-gram rarities come from all rows; centroids from up to ``per_language`` rows
-    of each language, chosen by a hash of ``key_col``. Without any row the model
-    knows no language.
+    of each language, chosen by a hash of ``key_col``. One half of these, held
+    against centroids of the other half, shows how near texts usually come. Without any row
+    the model knows no language.
     """
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,23 +117,29 @@ def fit_centroids(
     ranked = known.withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy("h", "text")))
     sample = ranked.where(F.col("r") <= per_language).select("lang", "text").mapInArrow(counted, "lang string, counts binary")
     sample = sample.toPandas()
-    vectors, languages = [np.empty((0, CELLS))], []
+    vectors, languages, cosines, filled = [np.empty((0, CELLS))], [], [], []
     for lang, group in sorted(sample.groupby("lang")["counts"]):
         rows = np.stack([np.frombuffer(c, np.float32) for c in sorted(group)])
         rows = weighted(rows[rows.any(axis=1)], rarity)
         if len(rows):
             vectors.append(cluster(rows, k))
             languages += [lang] * len(vectors[-1])
-    return Centroids(rarity, np.vstack(vectors), np.array(languages, object))
+        if len(rows) > 1:
+            mixed = np.random.default_rng(0).permutation(rows)
+            cosines += (mixed[1::2] @ cluster(mixed[::2], k).T).max(axis=1).tolist()
+            filled += (mixed[1::2] > 0).sum(axis=1).tolist()
+    usual = (float(np.median(cosines)), float(np.median(filled))) if cosines else (0.0, 1.0)
+    return Centroids(rarity, np.vstack(vectors), np.array(languages, object), *usual)
 
 
 def identify(
-    docs: DataFrame, model: Centroids, max_distance: float = 0.95, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: Centroids, max_distance: float | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The language of each text: ``doc_id``, ``lang_pred``, ``score`` (cosine to the nearest centroid), ``rejected``.
 
     Texts that are null or have no letter get ``und`` and a score of 0; they, and
-    texts farther than ``max_distance`` from every centroid, are ``rejected``.
+    texts farther than ``max_distance`` (the model's own limit, if not given) from
+    every centroid, are ``rejected``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +152,13 @@ def identify(
                 if len(model.vectors):
                     found, cosine = model.nearest(weighted(counts, model.rarity))
                     languages, score = np.where(lettered, found, "und"), np.where(lettered, cosine, 0.0)
+                least = model.least_cosine(counts) if max_distance is None else 1 - max_distance
                 yield pa.record_batch(
                     {
                         "doc_id": some.column(0),
                         "lang_pred": pa.array(languages.tolist(), pa.string()),
                         "score": score,
-                        "rejected": (languages == "und") | (1 - score > max_distance),
+                        "rejected": (languages == "und") | (score < least),
                     }
                 )
 

@@ -39,6 +39,21 @@ def test_languages_of_held_out_documents(spark, small_dir, odd_docs):
     assert language.identify(odd_docs, language.fit_centroids(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_in_unlearnt_scripts_are_rejected(spark, small_dir):
+    """Made-up words of random letters; documents that the model never saw stay."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("text is not null and lang is not null")
+    model = language.fit_centroids(docs.where("doc_id % 3 != 1"))
+    draw, rows = np.random.default_rng(4), []
+    for first, letters in [(0x430, 32), (0x3B1, 25), (0x4E00, 1000), (0x627, 36)]:
+        for n_words in (5, 50, 300):
+            words = ["".join(chr(first + i) for i in draw.integers(0, letters, 6)) for _ in range(n_words)]
+            rows.append((len(rows), " ".join(words)))
+    foreign = language.identify(spark.createDataFrame(rows, "doc_id long, text string"), model)
+    assert foreign.where("not rejected").count() == 0
+    known = language.identify(docs.where("doc_id % 3 = 1"), model)
+    assert known.where("not rejected").count() >= 0.98 * known.count()
+
+
 def test_later_copies_of_runs_go(spark):
     """Made-up lines of 30 words: two of them make a run, one alone stays."""
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
