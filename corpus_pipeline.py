@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one operator per stage.
 
 ``STAGES`` lists (name, function); each function takes the session, the documents
-that its predecessor kept, and the tables' folder. ``run`` applies them in order
+that its predecessor kept, and the tables' folder. Stages decide by id and text, as
+ids may repeat or be null. ``run`` applies them in order
 and stores each stage's result under the session's shared folder.
 """
 
@@ -15,10 +16,17 @@ from hitparade.llm.queries import tokenizer_file
 from hitparade.session import materialize
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of id and text that only equal documents share."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the corpus is labelled with."""
-    found = language.identify(docs, language.fit_centroids(docs))
-    return docs.join(found.where("rejected").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    found = language.identify(rows, language.fit_centroids(docs), id_col="row_key")
+    rejected = found.where("rejected").select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,16 +38,26 @@ def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles overlap by 80 % or more."""
-    copies = jaccard.near_duplicates(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group whose five-word shingles overlap by 80 % or more, and one of equal rows."""
+    rows = with_row_key(docs)
+    groups = jaccard.near_duplicates(rows, "row_key", size=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    placed = materialize(rows.select("row_key", "doc_id").join(groups, "row_key"), "document_groups")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    firsts = placed.groupBy("component_id").agg(F.min(order)["row_key"].alias("first_key"))
+    copies = placed.join(firsts, "component_id").where("row_key != first_key").select("row_key").distinct()
+    repeated = placed.groupBy("row_key").count().where("count > 1").select("row_key")
+    kept = rows.join(copies, "row_key", "left_anti")
+    # Only repeated rows are shuffled with their texts.
+    one_each = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.join(repeated, "row_key", "left_anti").union(one_each.select(kept.columns)).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
     found = private.personal_spans(docs).where("size(found) > 0").dropDuplicates(["doc_id", "text_hash"])
     found = materialize(found.toDF("span_doc_id", "span_hash", "found"), "personal_spans")
-    same = (docs["doc_id"] == found["span_doc_id"]) & (F.xxhash64(docs["text"]) == found["span_hash"])
+    same = docs["doc_id"].eqNullSafe(found["span_doc_id"]) & (F.xxhash64(docs["text"]) == found["span_hash"])
     text = F.when(F.col("found").isNull(), docs["text"]).otherwise(private.masked(docs["text"], F.col("found")))
     rows = docs.join(found, same, "left")
     return rows.select(*[text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else docs[c] for c in docs.columns])

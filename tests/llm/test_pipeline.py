@@ -11,3 +11,16 @@ def test_copies_that_differ_in_a_few_words_go(spark):
     added = lambda n: " ".join([text, *(f"new{n}x{i}" for i in range(n))])
     docs = spark.createDataFrame([(1, text), (2, added(9)), (3, added(20)), (4, added(30))], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.first_copies(spark, docs, "").collect()) == [1, 4]
+
+
+def test_repeated_and_null_ids(spark):
+    """Made-up texts and addresses; an id may stand for two texts, or for the same one twice."""
+    text, other = (" ".join(f"{x}{i}" for i in range(60)) for x in ("word", "other"))
+    schema = "doc_id long, text string, lang string"
+    docs = spark.createDataFrame([(1, text, "en"), (1, text, "en"), (2, text, "en"), (2, other, "en"), (None, text, "en"), (2, "...", "en")], schema)
+    known = corpus_pipeline.known_languages(spark, docs, "")
+    assert known.count() == 5
+    kept = corpus_pipeline.first_copies(spark, known, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, text), (2, other)]
+    private = spark.createDataFrame([(None, "write to a@x.example", "en")], schema)
+    assert [r["text"] for r in corpus_pipeline.without_personal_data(spark, private, "").collect()] == ["write to <EMAIL>"]
