@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +49,13 @@ def unit_rows(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bucket_keys(units: np.ndarray, seed: int) -> np.ndarray:
-    """One 64-bit bucket key per vector and table."""
+    """One 64-bit bucket key per vector and table; vectors of different lengths have different keys."""
     rng = np.random.default_rng(seed)
     axes = rng.standard_normal((units.shape[1], TABLES * WIDTH_KEYS))
     offsets = rng.uniform(0, WIDTH, TABLES * WIDTH_KEYS)
     cells = np.floor((units @ axes + offsets) / WIDTH).astype(np.int64)
     cells = cells.reshape(len(units), TABLES, WIDTH_KEYS).astype(np.uint64)
-    keys = np.zeros(cells.shape[:2], np.uint64)
+    keys = np.full(cells.shape[:2], units.shape[1], np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     for k in range(WIDTH_KEYS):
         keys = (keys ^ cells[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
@@ -81,27 +82,28 @@ def near_duplicates(
 
     Returns per row ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable by links) and ``kept``, which is
-    true for one vector of each component. Null, zero and non-finite vectors, and
-    those whose length is not the table's most common one, link with nothing.
+    true for one vector of each component. Only vectors of the same length link;
+    null, empty, zero and non-finite ones link with nothing.
     Ids are expected once each; rows with a null id link with nothing.
     """
     vectors = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
     usable = vectors.where("vec_id is not null and size(v) > 0")
-    common = usable.groupBy(F.size("v").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
-    dim = common["dim"] if common else 1
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, good = unit_rows(batch.column(1), dim)
-            ids = batch.column(0).to_numpy()[good]
-            keys = bucket_keys(units[good], seed)
-            yield pa.record_batch(
-                {
-                    "table_no": np.tile(np.arange(TABLES), len(ids)),
-                    "bucket": keys.ravel(),
-                    "vec_id": np.repeat(ids, TABLES),
-                }
-            )
+            lengths = pc.list_value_length(batch.column(1))
+            for dim in lengths.unique().to_pylist():
+                same = batch.filter(pc.equal(lengths, dim))
+                units, good = unit_rows(same.column(1), dim)
+                ids = same.column(0).to_numpy()[good]
+                keys = bucket_keys(units[good], seed)
+                yield pa.record_batch(
+                    {
+                        "table_no": np.tile(np.arange(TABLES), len(ids)),
+                        "bucket": keys.ravel(),
+                        "vec_id": np.repeat(ids, TABLES),
+                    }
+                )
 
     places = materialize(usable.mapInArrow(keyed, "table_no long, bucket long, vec_id long"), "vector_buckets")
     sizes = places.groupBy("table_no", "bucket").count().where("count > 1")
@@ -120,7 +122,7 @@ def near_duplicates(
         for (table, _, part_a, part_b), rows in sorted_groups(batches, 4):
             rows = rows.combine_chunks()
             parts, ids = rows.column(4).to_numpy(), rows.column(5).to_numpy()
-            units, _ = unit_rows(rows.column(6).combine_chunks(), dim)
+            units, _ = unit_rows(rows.column(6).combine_chunks(), len(rows.column(6)[0]))
             left, right = np.nonzero(np.triu(units @ units.T >= cosine - 1e-12, 1))
             # A part meets itself in the task of its own; elsewhere only the two parts' pairs are new.
             if part_a != part_b:

@@ -104,3 +104,12 @@ def test_near_duplicate_vectors_match_all_pairs(spark, monkeypatch):
     got = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r["vec_id"]: r["n_links"] for r in got} == want
     assert {r["vec_id"]: (r["component_id"], r["kept"]) for r in got} == {i: (low[i], low[i] == i) for i in want}
+
+
+def test_vectors_of_each_length_link(spark):
+    """Made-up vectors of two lengths, each with a copy."""
+    rng = np.random.default_rng(2)
+    long, short = rng.standard_normal((3, 24)).tolist(), rng.standard_normal(8).tolist()
+    rows = list(enumerate([*long, long[0], short, short]))
+    got = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: r["component_id"] for r in got} == {0: 0, 1: 1, 2: 2, 3: 0, 4: 4, 5: 4}
