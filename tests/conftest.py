@@ -9,12 +9,9 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PLAY_TABLES = ("play_archive", "play_messages", "resumed_messages", "peak_state")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
@@ -46,13 +43,3 @@ def spark(tmp_path_factory) -> SparkSession:
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield session
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the play tables of ``tables_dir`` registered as views under their names."""
-    con = duckdb.connect()
-    for name in PLAY_TABLES:
-        path = Path(tables_dir) / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import duckdb
 import pandas as pd
 
 import hitparade
 
 PLANS = Path(hitparade.__file__).resolve().parent / "plans"
+PLAY_TABLES = ("play_archive", "play_messages", "resumed_messages", "peak_state")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the play tables of ``tables_dir`` registered as views under their names."""
+    con = duckdb.connect()
+    for name in PLAY_TABLES:
+        path = Path(tables_dir) / f"{name}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def expected_sql(name: str) -> str:

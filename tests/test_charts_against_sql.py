@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows, expected_sql
+from helpers import assert_same_rows, duck, expected_sql
 from hitparade.plans import charts, outputs
 
 CASES = [
