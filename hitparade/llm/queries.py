@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import huffman, jaccard, language, lines, packing, pieces, private, quality, tokens, vectors, warc
+from hitparade.llm import alignment, huffman, jaccard, language, lines, packing, pieces, private
+from hitparade.llm import quality, tokens, toxicity, vectors, warc, whitening
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,3 +90,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_centroids(docs.where(~held_out))
     found = language.identify(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    vectors = _read(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the labels of a fifth of them."""
+    docs = _read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, _read(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_terms")
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How byte-level tokens and SentencePiece tokens of every document fall into groups, and how usual their links are."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_read(spark, folder, "documents"), *paths)
+    return alignment.score_links(aligned, alignment.pair_counts(aligned))
