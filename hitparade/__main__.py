@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from hitparade.plans import charts, outputs, streams, topic
+from hitparade.plans import charts, corrections, outputs, streams, topic
 from hitparade.session import build_session
 
 JOBS = {
@@ -36,6 +36,7 @@ JOBS = {
     "topic-quarantine": topic.quarantine_topic,
     "topic-window-counts": topic.topic_window_counts,
     "topic-backfill": topic.topic_backfill_job,
+    "late-corrections": corrections.late_correction_job,
     "stream-counts": streams.watermarked_counts,
     "stream-board": streams.stream_peak_board,
     "stream-reports": streams.peak_board_stream_job,

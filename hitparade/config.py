@@ -47,6 +47,13 @@ class LeaderboardConfig:
         """True when each window is a whole number of slide-long panes."""
         return self.size_ms % self.slide_ms == 0
 
+    @property
+    def delay_ms(self) -> int:
+        """The watermark delay in milliseconds."""
+        amount, unit = self.delay.split()
+        scale = {"millisecond": 1, "second": 1000, "minute": MINUTE_MS, "hour": HOUR_MS}
+        return int(float(amount) * scale[unit.rstrip("s")])
+
     def with_(self, **changes) -> "LeaderboardConfig":
         return replace(self, **changes)
 

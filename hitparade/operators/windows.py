@@ -92,11 +92,13 @@ def roll_up_panes(
     key: str = "song_id",
     labels: tuple[str, ...] = ("song_name", "artist"),
     cfg: LeaderboardConfig = DEFAULT,
+    also: DataFrame | None = None,
 ) -> DataFrame:
     """Roll pane partial counts up into the sliding windows covering each pane.
 
     Sums counts and keeps the labels of the latest play. Needs the window size
-    to be a whole number of panes.
+    to be a whole number of panes. ``also`` adds partial counts that belong to
+    single windows: rows like those of panes, with ``window_start``.
     """
     if not cfg.panes_align:
         raise ValueError("pane roll-up needs the window size to be a multiple of the slide")
@@ -107,6 +109,8 @@ def roll_up_panes(
         .where(F.try_add("window_start", F.lit(cfg.size_ms)).isNotNull())
         .drop("_i", "pane_start")
     )
+    if also is not None:
+        expanded = expanded.unionByName(also.select(expanded.columns))
     aggs = [F.sum("play_count").alias("play_count")]
     if labels:
         aggs.append(F.max("latest").alias("latest"))

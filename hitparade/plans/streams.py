@@ -168,12 +168,6 @@ def window_chart_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.read_batches(spark, f"{layout.output}/charts", CHART_COLUMNS)
 
 
-def _delay_ms(cfg: LeaderboardConfig) -> int:
-    amount, unit = cfg.delay.split()
-    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}
-    return int(float(amount) * scale[unit.rstrip("s")])
-
-
 def backfill_then_stream(
     spark: SparkSession,
     archive: DataFrame,
@@ -196,7 +190,7 @@ def backfill_then_stream(
     """
     size = cfg.size_ms
     last = archive.agg(F.max("timestamp").alias("last")).first()["last"]
-    handover_mark = (last if last is not None else -(2**62)) - _delay_ms(cfg)
+    handover_mark = (last if last is not None else -(2**62)) - cfg.delay_ms
 
     counts = windows.latest_attributes(archive, cfg)
     closed = counts.where(F.col("window_end") <= F.lit(handover_mark))

@@ -44,6 +44,8 @@ PEAK_COLUMNS = [f.name for f in PEAK.fields]
 # Flat chart or board row: one ranked song in one window.
 CHART_COLUMNS = ["window_start", "window_end", "rank", "song_id", "song_name", "artist", "play_count"]
 COUNT_COLUMNS = ["window_start", "window_end", "song_id", "song_name", "artist", "play_count"]
+COUNT_DDL = "window_start long, window_end long, song_id string, song_name string, artist string, play_count long"
+CHART_DDL = f"{COUNT_DDL}, rank long"
 RANKED_PEAK_COLUMNS = ["rank", "song_id", "song_name", "artist", "play_count", "window_start", "window_end"]
 
 CHART_ENTRY = T.StructType(

@@ -10,6 +10,7 @@ the new one is complete.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "version="
 
@@ -64,3 +65,31 @@ class VersionedTable:
         fs, path = self._fs_path(self.path(version))
         if fs.exists(path):
             fs.delete(path, True)
+
+
+class RevisedTable(VersionedTable):
+    """A table whose windows are replaced one by one: a version holds whole windows, and the newest of each counts.
+
+    Correcting a few windows of a long history writes those windows only, and
+    readers see all of a correction or nothing of it.
+    """
+
+    def current(self, key: str = "window_end") -> DataFrame:
+        """The rows of each window's newest version."""
+        paths = [self.path(v) for v in self.versions()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        schema = f"{self.schema}, version long"
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        if len(paths) == 1:
+            return rows.drop("version")
+        newest = rows.groupBy(key).agg(F.max("version").alias("version"))
+        return rows.join(newest, [key, "version"]).select(*[c for c in rows.columns if c != "version"])
+
+    def revise(self, windows: DataFrame) -> int | None:
+        """Replace the windows in ``windows`` by its rows; without rows nothing is written."""
+        if windows.isEmpty():
+            return None
+        version = (self.latest() or 0) + 1
+        self.write(windows, version)
+        return version
