@@ -15,27 +15,22 @@ from hitparade.config import DEFAULT, LeaderboardConfig
 from hitparade.functions import plays as P
 from hitparade.operators import ranking, windows
 from hitparade.operators.emission import board_per_count
-from hitparade.plans.topic import topic_records
+from hitparade.plans.topic import WHOLE_TOPIC_TABLES, topic_records
 from hitparade.schemas import CHART_COLUMNS, PLAY, RANKED_PEAK_COLUMNS
 from hitparade.session import run_folder
-from hitparade.sources.tables import read_archive, table_path
-from hitparade.sources.topic import read_landed_stream
+from hitparade.sources.group import ConsumerGroup
+from hitparade.sources.replay import land_in_order, read_in_order
+from hitparade.sources.tables import read_archive, read_topic_records, table_path
+from hitparade.sources.topic import DEFAULT_GROUP, decode_values, read_landed_stream
 from hitparade.streaming import board as B
 from hitparade.streaming import pipeline as S
-from hitparade.streaming.jobs import start_peak_board_job, start_window_chart_job
+from hitparade.streaming.jobs import run_live_board, start_peak_board_job, start_window_chart_job
+from hitparade.streaming.metrics import BatchMetrics
 
 _COUNT_OUT = ["window_start", "window_end", "song_id", "play_count"]
 
-# A replay reads at most this many landed files per micro-batch of the
-# clean-topic query. The counting query then reads whole clean-topic batches:
-# one of them is written as one file per hash partition, and splitting it would
-# reorder arrival and turn on-time plays late.
-REPLAY_FILES_PER_BATCH = 64
-
-
-def _tables_glob(tables_dir: str, *names: str) -> str:
-    """A file-stream path naming landed tables of ``tables_dir``."""
-    return f"{tables_dir}/{{{','.join(names)}}}.parquet"
+# The live subscription to landed files reads at most this many per micro-batch.
+FILES_PER_BATCH = 64
 
 
 def _layout(spark: SparkSession, job: str) -> S.StreamLayout:
@@ -43,104 +38,98 @@ def _layout(spark: SparkSession, job: str) -> S.StreamLayout:
     return S.StreamLayout(run_folder(spark, job))
 
 
-def _replay_clean(spark: SparkSession, layout: S.StreamLayout, path: str, cfg: LeaderboardConfig) -> None:
-    records = read_landed_stream(spark, path, max_files_per_trigger=REPLAY_FILES_PER_BATCH)
-    S.await_all(S.start_clean_topic(records, layout, cfg, available_now=True))
+def _land(spark: SparkSession, layout: S.StreamLayout, tables_dir: str, table: str = "play_messages") -> DataFrame:
+    """Deal a landed table out in order of arrival and return the stream of all records dealt so far."""
+    land_in_order(decode_values(read_topic_records(spark, table_path(tables_dir, table))), layout.arrived)
+    return read_in_order(spark, layout.arrived)
 
 
-def _replay_counts(
-    spark: SparkSession,
-    layout: S.StreamLayout,
-    cfg: LeaderboardConfig,
-    sink=None,
-    error_mode: str = "quarantine",
-    quarantine: bool = False,
-):
-    clean = S.read_clean_topic(spark, layout)
-    started = []
-    if quarantine:
-        started.append(
-            S.start_quarantine(S.read_clean_topic(spark, layout), layout, cfg, available_now=True)
-        )
-    counts = S.closed_window_counts(S.stream_plays(clean, error_mode), cfg)
-    main = S.start_counts(counts, layout, cfg, available_now=True, sink=sink)
-    S.await_all(main, *started)
-    S.write_progress_metrics(spark, main, f"{layout.root}/metrics")
-    return main
+def _replay_counts(spark: SparkSession, layout: S.StreamLayout, records: DataFrame, cfg: LeaderboardConfig, sink=None):
+    """Count a replay's windows as they close, and store the metrics of every micro-batch."""
+    metrics = BatchMetrics(spark)
+    metrics.follow("window_counts", layout.metrics("window_counts"))
+    query = S.start_counts(S.closed_window_counts(S.stream_plays(records), cfg), layout, cfg, available_now=True, sink=sink)
+    S.await_all(query)
+    metrics.wait_for(query)
+    metrics.close()
+    return query
 
 
 def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the topic (here its landed records) and deliver every record once."""
     layout = _layout(spark, "stream_source")
-    _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages"), DEFAULT)
+    # A file stream takes a pattern, not the name of a single table.
+    records = read_landed_stream(spark, f"{tables_dir}/{{play_messages}}.parquet", max_files_per_trigger=FILES_PER_BATCH)
+    S.await_all(S.start_clean_topic(records, layout, available_now=True))
     return spark.read.parquet(layout.clean_topic).select("topic_partition", "record_offset", "record_time", "value")
 
 
+def kafka_stream_source(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Deliver the topic to a consumer group in two runs, the second from the offsets that the first committed.
+
+    The runs share no checkpoint, only the group. Here they read landed records;
+    on Kafka, ``ConsumerGroup.starting_offsets`` gives a new query its start position.
+    """
+    root = run_folder(spark, "consumer_groups")
+    consumers = ConsumerGroup(spark, root, group)
+    for run, table in enumerate(WHOLE_TOPIC_TABLES, 1):
+        layout = _layout(spark, "kafka_stream_source")
+        records = _land(spark, layout, tables_dir, table)
+        writer = records.writeStream.queryName(f"{group}-{run}").option("checkpointLocation", layout.checkpoint("delivery"))
+        S.await_all(writer.foreachBatch(lambda batch, _, run=run: consumers.deliver(batch, run)).trigger(availableNow=True).start())
+    return consumers.delivered().select("run", "topic_partition", "record_offset", "record_time", "value")
+
+
 def watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding hour counts on the stream, each closed window emitted once (10 s delay)."""
     layout = _layout(spark, "watermarked_counts")
-    _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages"), DEFAULT)
-    _replay_counts(spark, layout, DEFAULT)
+    _replay_counts(spark, layout, _land(spark, layout, tables_dir), DEFAULT)
     return spark.read.parquet(f"{layout.output}/window_counts").select(*_COUNT_OUT)
 
 
+def plays_per_closed_window(
+    records: DataFrame, counts: DataFrame, watermark: int | None, cfg: LeaderboardConfig = DEFAULT
+) -> DataFrame:
+    """Per closed window: plays counted by a stream (``counts``) and its other plays, dropped as late."""
+    plays = windows.window_counts(P.parse_plays(records, keep=()), cfg)
+    both = plays.select("window_start", "window_end", F.col("play_count").alias("all_plays"), F.lit(0).alias("counted_plays")).union(
+        counts.select("window_start", "window_end", F.lit(0), "play_count")
+    )
+    totals = both.groupBy("window_start", "window_end").agg(
+        F.sum("counted_plays").alias("counted_plays"), (F.sum("all_plays") - F.sum("counted_plays")).alias("dropped_plays")
+    )
+    return totals.where(F.col("window_end") <= F.lit(watermark).cast("long"))
+
+
 def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per closed window: plays counted by the stream and plays dropped as late.
 
-    The stream reports its drops as ``numRowsDroppedByWatermark``; per window,
-    the dropped plays are the window's plays in the clean record table less
-    those the stream counted.
+    Late rows per micro-batch, as the stream reports them, are stored with the run's metrics.
     """
-    cfg = DEFAULT
     layout = _layout(spark, "late_plays")
-    _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages"), cfg)
-    query = _replay_counts(spark, layout, cfg)
-    # The stream's own late-row metric is stored under the run's metrics folder.
-    watermark = S.final_watermark_ms(query)
+    query = _replay_counts(spark, layout, _land(spark, layout, tables_dir), DEFAULT)
     emitted = spark.read.parquet(f"{layout.output}/window_counts")
-    counted = emitted.groupBy("window_start", "window_end").agg(F.sum("play_count").alias("counted_plays"))
-    plays = P.parse_plays(spark.read.parquet(layout.clean_topic), keep=())
-    totals = windows.window_counts(plays, cfg).groupBy("window_start", "window_end").agg(
-        F.sum("play_count").alias("all_plays")
-    )
-    if watermark is None:
-        return spark.createDataFrame(
-            [], "window_start bigint, window_end bigint, counted_plays bigint, dropped_plays bigint"
-        )
-    closed = totals.where(F.col("window_end") <= F.lit(watermark))
-    joined = closed.join(counted, ["window_start", "window_end"], "left")
-    counted_plays = F.coalesce(F.col("counted_plays"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "window_start",
-        "window_end",
-        counted_plays.alias("counted_plays"),
-        (F.col("all_plays") - counted_plays).cast("bigint").alias("dropped_plays"),
-    )
+    return plays_per_closed_window(spark.read.parquet(layout.arrived), emitted, S.final_watermark_ms(query))
 
 
 def stream_peak_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-100 peak board emitted as each window of the stream closes."""
     cfg = DEFAULT
     layout = _layout(spark, "stream_peak_board")
-    _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages"), cfg)
     sink = B.board_writer(layout.output, layout.board_state, cfg)
-    _replay_counts(spark, layout, cfg, sink=sink)
+    _replay_counts(spark, layout, _land(spark, layout, tables_dir), cfg, sink=sink)
     return B.read_board_history(spark, layout.output)
 
 
 def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop after the first landed table, restart from the checkpoint on the resumed one.
 
-    Run 2 reuses run 1's checkpoints: the clean-topic query skips the files it
-    already read and drops the records read again; the counting query keeps its
+    Run 2 reuses run 1's checkpoint: it skips the records it has read and keeps its
     open windows. The union of both runs' output is returned.
     """
-    cfg = DEFAULT
     layout = _layout(spark, "restart_from_checkpoint")
-    _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages"), cfg)
-    _replay_counts(spark, layout, cfg)
-    _replay_clean(spark, layout, _tables_glob(tables_dir, "play_messages", "resumed_messages"), cfg)
-    _replay_counts(spark, layout, cfg)
+    for table in WHOLE_TOPIC_TABLES:
+        _replay_counts(spark, layout, _land(spark, layout, tables_dir, table), DEFAULT)
     return spark.read.parquet(f"{layout.output}/window_counts").select(*_COUNT_OUT)
 
 
@@ -153,17 +142,32 @@ def peak_board_stream_job(spark: SparkSession, tables_dir: str, console: bool =
     reports are returned.
     """
     layout = _layout(spark, "peak_board_stream_job")
-    records = read_landed_stream(spark, _tables_glob(tables_dir, "play_messages"), REPLAY_FILES_PER_BATCH)
-    queries = start_peak_board_job(spark, records, layout.root, console=console, available_now=True)
+    records = _land(spark, layout, tables_dir)
+    queries = start_peak_board_job(spark, records, layout.root, dedupe=False, console=console, available_now=True)
     S.await_all(*queries)
     return B.read_reports(spark, layout.output)
 
 
+def live_board_job(spark: SparkSession, tables_dir: str, console: bool = True) -> DataFrame:
+    """The live leaderboard over two runs: per closed window, its counted and dropped plays and the board's report.
+
+    The second run restarts from the first one's checkpoint, as
+    ``python -m hitparade live`` does after a stop.
+    """
+    layout = _layout(spark, "live_board_job")
+    for table in WHOLE_TOPIC_TABLES:
+        query = run_live_board(spark, _land(spark, layout, tables_dir, table), layout.root, console=console, available_now=True)
+    counts = spark.read.parquet(f"{layout.output}/counts")
+    totals = plays_per_closed_window(spark.read.parquet(layout.arrived), counts, S.final_watermark_ms(query))
+    reports = B.read_reports(spark, layout.output).select("window_end", "report")
+    return totals.join(reports, "window_end", "left").select("window_start", "window_end", "counted_plays", "dropped_plays", "report")
+
+
 def window_chart_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window-chart job: each closed window's top-100 chart, written once."""
     layout = _layout(spark, "window_chart_stream_job")
-    records = read_landed_stream(spark, _tables_glob(tables_dir, "play_messages"), REPLAY_FILES_PER_BATCH)
-    queries = start_window_chart_job(spark, records, layout.root, available_now=True)
+    records = _land(spark, layout, tables_dir)
+    queries = start_window_chart_job(spark, records, layout.root, dedupe=False, available_now=True)
     S.await_all(*queries)
     return B.read_batches(spark, f"{layout.output}/charts", CHART_COLUMNS)
 
@@ -171,7 +175,7 @@ def window_chart_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_then_stream(
     spark: SparkSession,
     archive: DataFrame,
-    topic_path: str,
+    records: DataFrame,
     layout: S.StreamLayout,
     cfg: LeaderboardConfig = DEFAULT,
 ) -> DataFrame:
@@ -203,10 +207,9 @@ def backfill_then_stream(
         handover
     )
 
-    _replay_clean(spark, layout, topic_path, cfg)
     plays_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PLAY.fields) + ", event_time timestamp"
     handed = spark.readStream.schema(plays_schema).parquet(handover)
-    stream = handed.unionByName(S.stream_plays(S.read_clean_topic(spark, layout), "quarantine"))
+    stream = handed.unionByName(S.stream_plays(records))
 
     def after_handover(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("window_end") > F.lit(handover_mark)).drop("latest_ts")
@@ -218,7 +221,7 @@ def backfill_then_stream(
     watermark = S.final_watermark_ms(query)
     board = B.latest_board(spark, layout.board_state)
     everything = spark.read.parquet(handover).select(*[f.name for f in PLAY.fields]).unionByName(
-        P.parse_plays(spark.read.parquet(layout.clean_topic), keep=()).select(*[f.name for f in PLAY.fields])
+        P.parse_plays(spark.read.parquet(layout.arrived), keep=()).select(*[f.name for f in PLAY.fields])
     )
     still_open = windows.latest_attributes(everything, cfg).where(
         F.col("window_end") > F.lit(max(handover_mark, watermark if watermark is not None else handover_mark))
@@ -231,7 +234,7 @@ def backfill_then_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed the board with the archive backfill, then continue it on the topic stream."""
     layout = _layout(spark, "backfill_then_stream")
     archive = read_archive(spark, table_path(tables_dir, "play_archive"))
-    return backfill_then_stream(spark, archive, _tables_glob(tables_dir, "play_messages"), layout)
+    return backfill_then_stream(spark, archive, _land(spark, layout, tables_dir), layout)
 
 
 def board_per_window_song(spark: SparkSession, tables_dir: str) -> DataFrame:

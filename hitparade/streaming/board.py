@@ -31,11 +31,6 @@ from hitparade.sources.state_store import VersionedTable
 PEAK_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PEAK.fields)
 
 
-def _print_reports(rows) -> None:
-    for row in rows:
-        print(row["report"], end="", flush=True)
-
-
 def chart_writer(out: str, cfg: LeaderboardConfig = DEFAULT) -> Callable[[DataFrame, int], None]:
     """Write each closed window's top-K chart under ``out/batch=<id>``."""
 
@@ -53,14 +48,16 @@ def board_writer(
     render: bool = False,
     console: bool = False,
     window_filter: Callable[[DataFrame], DataFrame] | None = None,
+    keep_counts: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """Advance the peak board over each micro-batch's closed windows.
 
     Writes ``charts``, ``boards`` (one row per board window and rank) and, with
     ``render``, ``reports`` under ``out``; ``console`` also prints every report
-    on the executors' standard output.
+    where the job was started.
     ``window_filter`` may adjust the closed counts first (for a handed-over
-    backfill).
+    backfill). ``keep_counts`` also stores the counts of all songs, charted or not,
+    under ``counts``.
     """
     # Board versions this writer has written in this run, oldest first.
     written: list[int] = []
@@ -71,6 +68,9 @@ def board_writer(
         closed = counts.drop("latest_ts") if "latest_ts" in counts.columns else counts
         if window_filter is not None:
             closed = window_filter(counts)
+        if keep_counts:
+            closed.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+            closed = spark.read.parquet(f"{out}/counts/batch={batch_id}")
         chart_path = f"{out}/charts/batch={batch_id}"
         ranking.window_top_k(closed, cfg).write.mode("overwrite").parquet(chart_path)
         # Read the chart back: later steps start from the written table, not the micro-batch lineage.
@@ -86,9 +86,9 @@ def board_writer(
             reports = report.render(report.nest(boards))
             reports.write.mode("overwrite").json(f"{out}/reports/batch={batch_id}")
             if console:
-                spark.read.json(f"{out}/reports/batch={batch_id}").orderBy("window_end").foreachPartition(
-                    _print_reports
-                )
+                stored = spark.read.json(f"{out}/reports/batch={batch_id}").orderBy("window_end")
+                for row in stored.toLocalIterator():  # a few kilobytes for each window that has closed
+                    print(row["report"], end="", flush=True)
         peaks = ranking.peak_counts(chart)
         merged = peaks if seed is None else ranking.merge_peaks(seed, peaks)
         board = ranking.top_k_peaks(merged, cfg.k).select(*PEAK_COLUMNS)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hitparade.config import DEFAULT, LeaderboardConfig
 from hitparade.streaming import board as B
 from hitparade.streaming import pipeline as S
+from hitparade.streaming.metrics import BatchMetrics
 
 
 def _plays_source(
@@ -59,13 +60,15 @@ def start_peak_board_job(
     render: bool = True,
     console: bool = False,
     available_now: bool = False,
+    keep_counts: bool = False,
 ) -> list[StreamingQuery]:
     """Start the peak-board job under ``root``; returns its running queries.
 
     Outputs under ``root/output``: ``charts``, ``boards`` and (with ``render``)
     ``reports``, one ``batch=<id>`` folder per micro-batch; invalid records go
     to ``root/quarantine`` in quarantine mode. ``console`` also prints each
-    report on the executors' standard output.
+    report where the job was started. ``keep_counts`` stores the counts of
+    all songs in closed windows under ``root/output/counts``.
     """
     S.configure_streaming(spark)
     layout = S.StreamLayout(root)
@@ -73,7 +76,7 @@ def start_peak_board_job(
     if error_mode == "quarantine":
         started.append(S.start_quarantine(source(), layout, cfg, available_now=available_now))
     counts = S.closed_window_counts(S.stream_plays(source(), error_mode), cfg)
-    sink = B.board_writer(layout.output, layout.board_state, cfg, render=render, console=console)
+    sink = B.board_writer(layout.output, layout.board_state, cfg, render=render, console=console, keep_counts=keep_counts)
     started.append(S.start_counts(counts, layout, cfg, available_now=available_now, sink=sink))
     return started
 
@@ -97,3 +100,40 @@ def start_window_chart_job(
     sink = B.chart_writer(f"{layout.output}/charts", cfg)
     started.append(S.start_counts(counts, layout, cfg, available_now=available_now, sink=sink))
     return started
+
+
+def run_live_board(
+    spark: SparkSession,
+    records: DataFrame,
+    root: str,
+    cfg: LeaderboardConfig = DEFAULT,
+    console: bool = True,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Run the live leaderboard until it is stopped, or until ``available_now`` has drained the input.
+
+    Prints each board as its window closes, quarantines invalid records, and stores
+    the metrics of every micro-batch under ``root/metrics``, late plays included.
+    Started again with the same ``root``, it carries on where it stopped: offsets,
+    open windows and the board are kept there. ``records`` deliver every offset once.
+    Returns the counting query, stopped.
+    """
+    layout, metrics = S.StreamLayout(root), BatchMetrics(spark)
+    for name in ("quarantine", "window_counts"):
+        metrics.follow(name, layout.metrics(name))
+    queries = start_peak_board_job(
+        spark, records, root, cfg, dedupe=False, console=console, available_now=available_now, keep_counts=True
+    )
+    try:
+        if not available_now:
+            # If one query fails, the other must not run on alone.
+            spark.streams.awaitAnyTermination()
+    finally:
+        if not available_now:
+            for query in queries:
+                query.stop()
+    S.await_all(*queries)
+    for query in queries:
+        metrics.wait_for(query)
+    metrics.close()
+    return queries[-1]

@@ -57,6 +57,14 @@ class StreamLayout:
     def clean_topic(self) -> str:
         return f"{self.root}/clean_topic"
 
+    @property
+    def arrived(self) -> str:
+        """Records of a replay, in order of arrival."""
+        return f"{self.root}/arrived"
+
+    def metrics(self, query: str) -> str:
+        return f"{self.root}/metrics/{query}"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -225,24 +233,3 @@ def final_watermark_ms(query: StreamingQuery) -> int | None:
         if mark:
             return int(datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1000)
     return None
-
-
-def write_progress_metrics(spark: SparkSession, query: StreamingQuery, path: str) -> None:
-    """Store per-batch progress: input rows, rows dropped by the watermark and the watermark.
-
-    ``numRowsDroppedByWatermark`` is the stream's own count of late rows; keeping
-    it beside the output lets monitoring follow lateness over time.
-    """
-    rows = []
-    for progress in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) or 0 for op in progress.get("stateOperators", []))
-        rows.append(
-            (
-                int(progress["batchId"]),
-                int(progress.get("numInputRows", 0)),
-                int(dropped),
-                progress.get("eventTime", {}).get("watermark"),
-            )
-        )
-    schema = "batch_id bigint, input_rows bigint, dropped_by_watermark bigint, watermark string"
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(path)

@@ -53,6 +53,8 @@ def test_late_plays_add_up(spark, small_dir):
     assert len(report) == len(closed) and merged.counted_plays.notna().all()
     assert (merged.counted_plays + merged.dropped_plays == merged.hi).all()
     assert (merged.dropped_plays <= merged.hi - merged.lo).all()
+    # The replay is dealt out in order of arrival, so plays are late on it as they were on the topic.
+    assert merged.dropped_plays.sum() > 0
 
 
 def _record(offset, event_ms, arrival_ms, song):
@@ -189,25 +191,11 @@ def topic_invalid(spark, tables_dir):
     return topic.quarantine_topic(spark, tables_dir).count()
 
 
-def test_many_shuffle_partitions_keep_arrival_order(spark, small_dir):
-    # More hash partitions than the replay's file limit: the counting query must
-    # still read each de-duplicated batch whole.
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(streams.REPLAY_FILES_PER_BATCH + 36))
-    try:
-        emitted = streams.watermarked_counts(spark, small_dir).toPandas()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-    records = spark.read.parquet(f"{small_dir}/play_messages.parquet").toPandas()
-    model, watermark = bounds(arrival_plays(records))
-    check_within_bounds(emitted, model, watermark)
-
-
 def test_no_record_is_lost_however_the_topic_is_split(spark, small_dir, tmp_path, monkeypatch):
     """Files hashed by record mix old and new records, so most micro-batches bring late ones."""
     records = spark.read.parquet(f"{small_dir}/play_messages.parquet")
     records.repartition(40, "topic_partition", "record_offset").write.parquet(f"{tmp_path}/play_messages.parquet")
-    monkeypatch.setattr(streams, "REPLAY_FILES_PER_BATCH", 8)
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 8)
     got = streams.stream_source(spark, str(tmp_path)).toPandas()
     key = ["topic_partition", "record_offset"]
     want = records.dropDuplicates(key).toPandas()
