@@ -33,6 +33,25 @@ def rank_positions(counts: DataFrame, key: str = "song_id", partition: tuple[str
     return counts.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
+def all_positions(counts: DataFrame, key: str = "song_id") -> DataFrame:
+    """``rank_positions`` for windows of any size: no task holds a whole window.
+
+    Rows are sorted across tasks by window and rank order. A row's rank is its place in
+    its task plus the number of rows that earlier tasks hold of its window.
+    """
+    order = [F.col("window_end").asc(), *rank_order(key)]
+    placed = counts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the task's number in its upper bits and the row's place in the lower 33.
+    placed = materialize(placed.withColumn("_place", F.monotonically_increasing_id()), "sorted_counts")
+    placed = placed.withColumn("_task", F.shiftright("_place", 33))
+    runs = placed.groupBy("window_end", "_task").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("window_end").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")
+    shifts = runs.select("window_end", "_task", before.alias("_shift"))
+    ranked = placed.join(shifts, ["window_end", "_task"]).withColumn("rank", F.col("_place") + F.col("_shift"))
+    return ranked.select(*counts.columns, "rank")
+
+
 def top_k_per_window(
     counts: DataFrame,
     k: int,

@@ -47,7 +47,7 @@ def archive_window_chart(spark: SparkSession, tables_dir: str, cfg: LeaderboardC
 def archive_rank_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every song's position within each window's chart, none cut."""
     counts = archive_latest_attributes(spark, tables_dir)
-    return ranking.rank_positions(counts).select(
+    return ranking.all_positions(counts).select(
         "window_start", "window_end", "rank", "song_id", "song_name", "artist", "play_count"
     )
 

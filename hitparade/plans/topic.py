@@ -29,6 +29,16 @@ def topic_records(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]
     return distinct_records(decode_values(read_topic_records(spark, *paths)))
 
 
+def parsed_records(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> DataFrame:
+    """Plays of the topic's distinct records.
+
+    Payloads are parsed where they are read, and copies of a record removed after
+    that, so only the fields that a job uses are shuffled.
+    """
+    records = decode_values(read_topic_records(spark, *[table_path(tables_dir, t) for t in tables]))
+    return distinct_records(P.parse_plays(records))
+
+
 def topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's payload as text; producer retries at new offsets stay separate."""
     return topic_records(spark, tables_dir).select("value")
@@ -36,7 +46,7 @@ def topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed plays of the topic, one per valid record, with event time."""
-    return P.parse_plays(topic_records(spark, tables_dir))
+    return parsed_records(spark, tables_dir, TOPIC_TABLES)
 
 
 def topic_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +66,7 @@ def quarantine_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def whole_topic_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays of every distinct record of both landed tables; invalid records skipped."""
-    return P.parse_plays(topic_records(spark, tables_dir, WHOLE_TOPIC_TABLES))
+    return parsed_records(spark, tables_dir, WHOLE_TOPIC_TABLES)
 
 
 def topic_window_counts(spark: SparkSession, tables_dir: str, cfg: LeaderboardConfig = DEFAULT) -> DataFrame:

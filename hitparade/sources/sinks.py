@@ -51,6 +51,16 @@ def write_reports(reports: DataFrame, path: str) -> None:
     reports.select("window_start", "window_end", "report").write.json(path)
 
 
+def write_report_text(reports: DataFrame, path: str) -> None:
+    """Store rendered reports as plain UTF-8 text, as a console shows them: one after the other in window order.
+
+    Files sort by name in that order, so reading all of them gives the whole print-out.
+    """
+    # The text writer ends each row with the line break that a report ends with.
+    lines = reports.repartitionByRange("window_end").sortWithinPartitions("window_end")
+    lines.select(F.regexp_replace("report", r"\n\z", "").alias("value")).write.text(path)
+
+
 def read_reports(spark, path: str) -> DataFrame:
     return spark.read.schema("window_start bigint, window_end bigint, report string").json(path)
 

@@ -37,6 +37,12 @@ def test_aggregations_combine_before_shuffling(spark, small_dir):
     assert "partial_count" in plan and "partial_sum" in plan
 
 
+def test_payloads_are_parsed_before_the_shuffle(spark, small_dir):
+    for df in (topic.topic_event_times(spark, small_dir), topic.topic_window_counts(spark, small_dir)):
+        above, below = plan_text(df).rsplit("Exchange", 1)
+        assert "from_json" in below and "from_json" not in above
+
+
 def test_global_top_k_is_bounded(spark, small_dir):
     plan = plan_text(charts.archive_peak_top_k(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
