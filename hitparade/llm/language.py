@@ -132,6 +132,31 @@ def fit_centroids(
     return Centroids(rarity, np.vstack(vectors), np.array(languages, object), *usual)
 
 
+def find_languages(texts: pa.Array, model: Centroids, max_distance: float | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The language of each text, the cosine to its nearest centroid, and whether it is rejected."""
+    lettered = np.array([has_letter(t) for t in texts.to_pylist()])
+    counts = np.stack([gram_counts(t) for t in texts_of(texts)])
+    languages, score = np.full(len(counts), "und", object), np.zeros(len(counts))
+    if len(model.vectors):
+        found, cosine = model.nearest(weighted(counts, model.rarity))
+        languages, score = np.where(lettered, found, "und"), np.where(lettered, cosine, 0.0)
+    least = model.least_cosine(counts) if max_distance is None else 1 - max_distance
+    return languages, score, (languages == "und") | (score < least)
+
+
+def known_languages(docs: DataFrame, model: Centroids, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is not rejected, unchanged; each is decided where it lies."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                some = batch.slice(begin, 500)
+                yield some.filter(pa.array(~find_languages(some.column(at), model)[2].astype(bool)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify(
     docs: DataFrame, model: Centroids, max_distance: float | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -146,19 +171,13 @@ def identify(
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                lettered = np.array([has_letter(t) for t in some.column(1).to_pylist()])
-                counts = np.stack([gram_counts(t) for t in texts_of(some.column(1))])
-                languages, score = np.full(len(counts), "und", object), np.zeros(len(counts))
-                if len(model.vectors):
-                    found, cosine = model.nearest(weighted(counts, model.rarity))
-                    languages, score = np.where(lettered, found, "und"), np.where(lettered, cosine, 0.0)
-                least = model.least_cosine(counts) if max_distance is None else 1 - max_distance
+                languages, score, rejected = find_languages(some.column(1), model, max_distance)
                 yield pa.record_batch(
                     {
                         "doc_id": some.column(0),
                         "lang_pred": pa.array(languages.tolist(), pa.string()),
                         "score": score,
-                        "rejected": (languages == "und") | (score < least),
+                        "rejected": rejected,
                     }
                 )
 

@@ -147,23 +147,28 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return merged.groupBy(*document).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 50, counts_col: str = "line_dedup") -> DataFrame:
     """``docs`` with later copies of repeated runs of lines deleted from ``text``.
 
     Runs count from ``min_words`` words. All columns of ``docs`` stay; ``n_lines``
-    and ``n_removed_lines`` are added in a struct named ``line_dedup``. Null texts
+    and ``n_removed_lines`` are added in a struct named ``counts_col``. Null texts
     stay null and have no lines; a text of which nothing is left becomes empty.
     Equal rows are treated alike.
     """
     runs = repeated_lines(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), min_words)
     runs = materialize(runs.toDF("run_doc_id", "run_text_hash", "runs"), "line_runs")
-    same = (docs["doc_id"] == runs["run_doc_id"]) & (F.xxhash64(docs["text"]) == runs["run_text_hash"])
-    joined = docs.join(runs, same, "left")
-    lines = F.split("text", "\n")
+    # The documents' own columns travel in one struct, so none can clash. Texts are shuffled
+    # once to meet their runs, at every size: how many runs there are depends on the data.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = (F.col("row.doc_id") == F.col("run_doc_id")) & (F.xxhash64("row.text") == F.col("run_text_hash"))
+    joined = rows.join(runs.hint("merge"), same, "left")
+    lines = F.split("row.text", "\n")
     kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: (r["start"] <= i) & (i < r["end"])))
-    cleaned = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
-    n_kept = F.when(F.col("runs").isNull() | F.col("text").isNull(), n_lines).otherwise(F.size(kept))
+    cleaned = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    n_lines = F.when(F.col("row.text").isNull(), 0).otherwise(F.size(lines))
+    n_kept = F.when(F.col("runs").isNull() | F.col("row.text").isNull(), n_lines).otherwise(F.size(kept))
     counts = F.struct(n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed_lines"))
-    names = [c for c in docs.columns]
-    return joined.select(*[cleaned.alias(c) if c == "text" else docs[c] for c in names], counts.alias("line_dedup"))
+    # In a step of its own, since an alias of the last one may be called like a column used here.
+    done = joined.select("row", cleaned.alias("cleaned"), counts.alias("counts"))
+    own = [F.col("cleaned" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns]
+    return done.select(*own, F.col("counts").alias(counts_col))

@@ -31,7 +31,6 @@ PATTERNS = {
 # Values with a digit that may be identifiers of another kind.
 VALUE = r"(?<![\p{L}0-9._@-])(?:[A-Za-z]++[._@-])*+[A-Za-z]*+[0-9][A-Za-z0-9]*+(?:[._@-][A-Za-z0-9]++)*+"
 KINDS = [*PATTERNS, "id"]
-_CONTEXT_CHARS = 40
 
 
 def _luhn(digits: Column) -> Column:
@@ -57,18 +56,37 @@ def _valid(kind: Column, found: Column) -> Column:
 
 
 def _matches(kind: str, pattern: str) -> Column:
-    """All matches of a pattern in ``text``, each with the length and the last characters of the gap before it."""
-    gaps = F.split("text", pattern, -1)
-    return F.transform(
-        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)),
-        lambda found, i: F.struct(
-            F.lit(kind).alias("kind"),
-            i.alias("i"),
-            found.alias("value"),
-            F.length(F.get(gaps, i)).alias("gap"),
-            F.substring(F.get(gaps, i), -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"),
-        ),
+    """All matches of a pattern in ``text``, each with the length of the gap before it and the words that end there."""
+    # An array of one element binds what is found, so that each text is searched once and not once for each match.
+    parts = F.struct(
+        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("values"), F.split("text", pattern, -1).alias("gaps")
     )
+    ends = lambda gaps: F.transform(gaps, _last_words)
+    bound = F.transform(F.array(parts), lambda p: F.struct(p["values"].alias("values"), p["gaps"].alias("gaps"), ends(p["gaps"]).alias("ends")))
+
+    def listed(p: Column) -> Column:
+        # The two words before a match may be, or hold, earlier matches.
+        earlier = lambda i: F.coalesce(F.concat(F.get(p["ends"], i), F.get(p["values"], i)), F.lit(""))
+        return F.transform(
+            p["values"],
+            lambda found, i: F.struct(
+                F.lit(kind).alias("kind"),
+                i.alias("i"),
+                found.alias("value"),
+                F.length(F.get(p["gaps"], i)).alias("gap"),
+                F.concat(earlier(i - 2), earlier(i - 1), F.get(p["ends"], i)).alias("before"),
+            ),
+        )
+
+    return F.transform(bound, listed)[0]
+
+
+def _last_words(text: Column) -> Column:
+    """The last two words of a text, whole, with the white space around them."""
+    return F.transform(
+        F.array(F.split(text, r"[\x20\x09-\x0D]+")),
+        lambda words: F.array_join(F.slice(words, F.greatest(F.lit(1), F.size(words) - 2), F.lit(3)), " "),
+    )[0]
 
 
 def find_values(docs: DataFrame) -> DataFrame:

@@ -109,6 +109,18 @@ def test_contexts_disclose_unseen_identifiers(spark):
     assert [r["doc_id"] for r in found.collect()] == [50]
 
 
+def test_contexts_may_hold_numbers_and_long_words(spark):
+    """Made-up addresses after a number, and after words that differ only before their last 40 letters."""
+    long = "x" * 60
+    seeds = [(i, f"contact desk 12 user{i}@x.example, then {long}a {long} mail{i}@x.example") for i in range(30)]
+    rows = [(50, "contact desk 12 badge-77123"), (51, f"then {long}b {long} badge-88123"), (52, f"then {long}a {long} badge-99123")]
+    found = private.personal_spans(spark.createDataFrame([*seeds, *rows], "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.where("exists(found, s -> s.kind = 4)").collect()) == [50, 51, 52]
+    words = private.find_values(spark.createDataFrame(rows, "doc_id long, text string")).where("kind = 'id'")
+    before = {r["doc_id"]: r["before"].split()[-2:] for r in words.where("value like 'badge%'").collect()}
+    assert before == {50: ["desk", "12"], 51: [f"{long}b", long], 52: [f"{long}a", long]}
+
+
 def test_identifiers_are_learnt_through_long_chains(spark):
     """Made-up values: each context shares one value with the next, the first of them a known address."""
     chain = [("email", "a@x.example", "c0"), *(("id", f"id-{i + d}000", f"c{i}") for i in range(6) for d in (0, 1) if i + d)]
