@@ -16,51 +16,56 @@ from hitparade.llm.queries import tokenizer_file
 from hitparade.session import materialize
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, a hash of id and text that only equal documents share."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the corpus is labelled with."""
-    rows = with_row_key(docs)
-    found = language.identify(rows, language.fit_centroids(docs), id_col="row_key")
-    rejected = found.where("rejected").select(F.col("doc_id").alias("row_key")).distinct()
-    return rows.join(rejected, "row_key", "left_anti").select(docs.columns)
+    return language.known_languages(docs, language.fit_centroids(docs))
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines; documents of which nothing is left go."""
-    rows = lines.without_repeated_lines(docs)
-    emptied = (F.col("line_dedup.n_removed_lines") > 0) & (F.trim("text") == "")
+    counts = free_name(docs, "line_dedup")
+    rows = lines.without_repeated_lines(docs, counts_col=counts)
+    emptied = (F.col(f"{counts}.n_removed_lines") > 0) & (F.trim("text") == "")
     rows = rows.where(~F.coalesce(emptied, F.lit(False)))
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles overlap by 80 % or more, and one of equal rows."""
-    rows = with_row_key(docs)
-    groups = jaccard.near_duplicates(rows, "row_key", size=5, percent=80)
+    # Equal for equal documents only.
+    key = free_name(docs, "row_key")
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = jaccard.near_duplicates(rows, key, size=5, percent=80)
     groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    placed = materialize(rows.select("row_key", "doc_id").join(groups, "row_key"), "document_groups")
+    placed = materialize(rows.select(F.col(key).alias("row_key"), "doc_id").join(groups, "row_key"), "document_groups")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     firsts = placed.groupBy("component_id").agg(F.min(order)["row_key"].alias("first_key"))
-    copies = placed.join(firsts, "component_id").where("row_key != first_key").select("row_key").distinct()
-    repeated = placed.groupBy("row_key").count().where("count > 1").select("row_key")
-    kept = rows.join(copies, "row_key", "left_anti")
+    copies = placed.join(firsts, "component_id").where("row_key != first_key").select(F.col("row_key").alias(key)).distinct()
+    repeated = placed.groupBy(F.col("row_key").alias(key)).count().where("count > 1").select(key)
+    kept = rows.join(copies, key, "left_anti")
     # Only repeated rows are shuffled with their texts.
-    one_each = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return kept.join(repeated, "row_key", "left_anti").union(one_each.select(kept.columns)).select(docs.columns)
+    one_each = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return kept.join(repeated, key, "left_anti").union(one_each.select(kept.columns)).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
     found = private.personal_spans(docs).where("size(found) > 0").dropDuplicates(["doc_id", "text_hash"])
     found = materialize(found.toDF("span_doc_id", "span_hash", "found"), "personal_spans")
-    same = docs["doc_id"].eqNullSafe(found["span_doc_id"]) & (F.xxhash64(docs["text"]) == found["span_hash"])
-    text = F.when(F.col("found").isNull(), docs["text"]).otherwise(private.masked(docs["text"], F.col("found")))
-    rows = docs.join(found, same, "left")
-    return rows.select(*[text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else docs[c] for c in docs.columns])
+    # The documents' own columns travel in one struct, so none can clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("span_doc_id")) & (F.xxhash64("row.text") == F.col("span_hash"))
+    text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(private.masked(F.col("row.text"), F.col("found")))
+    masked = rows.join(found.hint("merge"), same, "left").select("row", text.alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return masked.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
