@@ -1,31 +1,19 @@
 """Approximate per-window top K for very large catalogues.
 
 Exact charts shuffle one row per (window, song). When the catalogue's long tail
-makes that too large, a Misra-Gries summary (mergeable heavy hitters, Agarwal
-et al., "Mergeable Summaries", PODS 2012) bounds the work per pane instead:
+makes that too large, Spark's sketches of frequent items bound the work per pane:
+each five-minute pane is summarised once, before the shuffle, and a window combines
+the sketches of its panes.
 
-1. each input partition summarises every five-minute pane with at most
-   ``m = ceil(1/e)`` counters (vectorised pandas inside ``mapInPandas``);
-2. the summaries are shuffled by pane, added up and reduced to ``m`` counters
-   again: subtract the (m+1)-th largest count, keep the first ``m``;
-3. the 12 pane summaries of each window are added and ranked.
-
-Counts never overestimate, and each pane's undercount is at most its plays
-divided by ``m + 1``, so a window's count is off by less than ``e * N`` for
-``N`` plays in the window. Any song whose true count exceeds the K-th largest
-true count ``c`` by more than ``2 e N`` is reported above ``c`` and so makes the
-chart. Every window with plays keeps at least one counter.
+A sketch that tracks n items is off by at most 3.5 / n of what it counted. Tracking
+7 / e items leaves half of the allowed error ``e`` for songs that a sketch drops.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.config import DEFAULT, LeaderboardConfig
@@ -33,30 +21,6 @@ from hitparade.operators.ranking import top_k_per_window
 from hitparade.operators.windows import pane_start
 
 
-def reduce_counters(counts: pd.DataFrame, m: int, key: str) -> pd.DataFrame:
-    """Misra-Gries reduction per pane: subtract the (m+1)-th largest count, keep the first m."""
-    ordered = counts.sort_values(["pane", "n", key], ascending=[True, False, True], kind="mergesort")
-    ordered["pos"] = ordered.groupby("pane").cumcount()
-    cut = ordered.loc[ordered["pos"] == m, ["pane", "n"]].rename(columns={"n": "cut"})
-    kept = ordered[ordered["pos"] < m].merge(cut, on="pane", how="left")
-    kept["n"] = kept["n"] - kept["cut"].fillna(0).astype("int64")
-    return kept[["pane", key, "n"]]
-
-
-def _summarise(m: int, key: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial = []
-        for batch in batches:
-            if len(batch):
-                partial.append(batch.groupby(["pane", key], sort=False).size().rename("n").reset_index())
-        if not partial:
-            return
-        counts = pd.concat(partial).groupby(["pane", key], sort=False)["n"].sum().reset_index()
-        yield reduce_counters(counts, m, key)
-
-    return run
-
-
 def approx_window_top_k(
     plays: DataFrame,
     cfg: LeaderboardConfig = DEFAULT,
@@ -64,35 +28,32 @@ def approx_window_top_k(
     key: str = "song_id",
     time_col: str = "timestamp",
 ) -> DataFrame:
-    """Per-window top K with counts within ``error * N`` of the truth.
+    """Per-window top K with counts within ``error * N`` of the truth for ``N`` plays in the window.
 
-    Returns ``window_start, window_end, rank, key, play_count``.
+    Any song whose true count exceeds the K-th largest by more than ``2 * error * N``
+    is listed, and every window with plays has a row. Returns ``window_start,
+    window_end, rank, key, play_count``; rows without a key are not counted.
     """
     if not 0 < error < 1:
         raise ValueError("error must lie strictly between 0 and 1")
     if not cfg.panes_align:
         raise ValueError("approximate charts need the window size to be a multiple of the slide")
-    m = math.ceil(1 / error)
-    # The per-partition summary needs only pandas; ship this module's code with
-    # the task so workers need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    panes = plays.select(pane_start(time_col, cfg.slide_ms).alias("pane"), F.col(key)).where(F.col(key).isNotNull())
-    schema = f"pane bigint, {key} string, n bigint"
-    local = panes.mapInPandas(_summarise(m, key), schema)
-
-    merged = local.groupBy("pane", key).agg(F.sum("n").alias("n"))
-    by_pane = Window.partitionBy("pane").orderBy(F.col("n").desc(), F.col(key).asc())
-    ranked = merged.withColumn("pos", F.row_number().over(by_pane))
-    cut = F.max(F.when(F.col("pos") == m + 1, F.col("n"))).over(Window.partitionBy("pane"))
-    summary = ranked.withColumn("cut", F.coalesce(cut, F.lit(0))).where(F.col("pos") <= m).select(
-        "pane", key, (F.col("n") - F.col("cut")).alias("n")
+    tracked = max(cfg.k, math.ceil(7 / error))
+    sketch, merged, found = (
+        F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(tracked))
+        for step, column in (("accumulate", key), ("combine", "sketch"), ("estimate", "sketch"))
     )
-
+    panes = plays.where(F.col(key).isNotNull()).groupBy(pane_start(time_col, cfg.slide_ms).alias("pane"))
+    panes = panes.agg(sketch.alias("sketch"), F.min(key).alias("any"))
     offsets = F.explode(F.sequence(F.lit(0), F.lit(cfg.windows_per_event - 1)))
-    spread = summary.withColumn("_i", offsets).withColumn(
-        "window_start", F.col("pane") - F.col("_i") * F.lit(cfg.slide_ms)
+    spread = panes.withColumn("i", offsets).withColumn("window_start", F.col("pane") - F.col("i") * cfg.slide_ms)
+    windows = spread.groupBy("window_start").agg(merged.alias("sketch"), F.min("any").alias("any"))
+    # Where no song stands out, all counts lie within the error; one song then shows that there were plays.
+    alone = F.array(F.struct(F.col("any").alias("item"), F.lit(1).cast("long").alias("count")))
+    listed = windows.withColumn("found", found).select(
+        "window_start", F.explode(F.when(F.size("found") > 0, F.col("found")).otherwise(alone)).alias("x")
     )
-    counts = spread.groupBy("window_start", key).agg(F.sum("n").cast("bigint").alias("play_count")).withColumn(
-        "window_end", F.col("window_start") + F.lit(cfg.size_ms)
+    counts = listed.select(
+        "window_start", (F.col("window_start") + cfg.size_ms).alias("window_end"), F.col("x.item").alias(key), F.col("x.count").alias("play_count")
     )
     return top_k_per_window(counts, cfg.k, key=key).select("window_start", "window_end", "rank", key, "play_count")

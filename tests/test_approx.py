@@ -8,22 +8,23 @@ import pandas as pd
 
 from hitparade.config import LeaderboardConfig
 from hitparade.operators import windows
-from hitparade.operators.approx import approx_window_top_k, reduce_counters
+from hitparade.operators.approx import approx_window_top_k
 
 T10 = 1_705_312_800_000
 
 
-def test_reduce_counters_subtracts_next_largest():
-    counts = pd.DataFrame({"pane": [0, 0, 0, 0, 1], "song_id": ["a", "b", "c", "d", "a"], "n": [5, 3, 3, 1, 2]})
-    out = reduce_counters(counts, 2, "song_id").sort_values(["pane", "song_id"])
-    assert list(zip(out.pane, out.song_id, out.n)) == [(0, "a", 2), (0, "b", 0), (1, "a", 2)]
+def test_windows_without_a_frequent_song_keep_a_row(spark):
+    """Made-up plays of 5,000 songs, each played once."""
+    plays = spark.createDataFrame([(f"s{i}", T10 + i) for i in range(5000)], "song_id string, timestamp bigint")
+    got = approx_window_top_k(plays, LeaderboardConfig(k=3), error=0.1).toPandas()
+    assert got.window_end.nunique() == 12 and (abs(got.play_count - 1) <= 500).all()
 
 
 def test_guarantees_with_few_counters(spark):
     rng = random.Random(3)
-    songs = [f"s{i:03d}" for i in range(300)]
-    weights = [1.0 / (i + 1) for i in range(300)]
-    rows = [(rng.choices(songs, weights)[0], T10 + rng.randint(0, 3 * 3_600_000)) for _ in range(6000)]
+    songs = [f"s{i:04d}" for i in range(2000)]
+    weights = [1.0 / (i + 1) for i in range(2000)]
+    rows = [(rng.choices(songs, weights)[0], T10 + rng.randint(0, 3 * 3_600_000)) for _ in range(20000)]
     plays = spark.createDataFrame(rows, "song_id string, timestamp bigint").repartition(6)
     cfg = LeaderboardConfig(k=10)
     error = 0.05
@@ -34,9 +35,8 @@ def test_guarantees_with_few_counters(spark):
     joined = got.merge(exact, on=["window_start", "window_end", "song_id"], suffixes=("", "_true"))
     assert len(joined) == len(got)
     n = joined.window_end.map(totals)
-    assert (joined.play_count <= joined.play_count_true).all()
-    assert (joined.play_count_true - joined.play_count <= error * n).all()
-    assert (joined.play_count_true > joined.play_count).any(), "expected some counters to be evicted"
+    assert ((joined.play_count_true - joined.play_count).abs() <= error * n).all()
+    assert (joined.play_count_true != joined.play_count).any(), "expected some songs to be dropped from a sketch"
     must = exact[exact.play_count > exact.window_end.map(kth) + 2 * error * exact.window_end.map(totals)]
     listed = set(zip(got.window_end, got.song_id))
     assert all((w, s) in listed for w, s in zip(must.window_end, must.song_id))
