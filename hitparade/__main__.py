@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from hitparade.plans import charts, corrections, outputs, refresh, streams, topic
+from hitparade.plans import charts, corrections, monitoring, outputs, refresh, streams, topic
 from hitparade.session import build_session
 from hitparade.sources.replay import land_in_order, read_in_order
 from hitparade.sources.tables import read_topic_records
@@ -49,6 +49,7 @@ JOBS = {
     "topic-quarantine": topic.quarantine_topic,
     "topic-window-counts": topic.topic_window_counts,
     "topic-backfill": topic.topic_backfill_job,
+    "chart-audit": monitoring.chart_audit_job,
     "chart-refresh": refresh.chart_refresh_job,
     "late-corrections": corrections.late_correction_job,
     "stream-counts": streams.watermarked_counts,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitparade.config import DAILY
+from hitparade.config import DAILY, LeaderboardConfig
 from hitparade.functions import plays as P
 from hitparade.operators import ranking, windows
 from hitparade.plans import charts, topic
@@ -87,10 +87,46 @@ def with_chart_runs(chart: DataFrame) -> DataFrame:
     return rows.drop("_adjoins", "_run")
 
 
+def play_history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """All plays of the archive and of the whole topic."""
+    return charts.archive(spark, tables_dir).select(*columns).union(topic.whole_topic_plays(spark, tables_dir).select(*columns))
+
+
+def chart_audit(plays: DataFrame, cfg: LeaderboardConfig = DAILY) -> DataFrame:
+    """Each window's chart with the listeners behind every song, to find entries inflated by a few of them.
+
+    ``listeners`` counts distinct listeners, ``top_listener_plays`` is the most plays
+    by one of them, and ``listener_rank`` the song's rank among all songs of the window
+    if every listener counted once. Plays without a listener count as plays only. A
+    song's plays are counted by listener first, so no task meets all plays of a hit.
+    """
+    heard = windows.sliding_windows(plays.select("song_id", "user_id", "timestamp"), cfg)
+    heard = heard.groupBy("window_start", "window_end", "song_id", "user_id").agg(F.count("*").alias("n"))
+    known = F.col("user_id").isNotNull()
+    songs = heard.groupBy("window_start", "window_end", "song_id").agg(
+        F.sum("n").alias("play_count"),
+        F.count_if(known).alias("listeners"),
+        F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).alias("top_listener_plays"),
+    )
+    songs = materialize(songs, "song_listeners")
+    by_listeners = ranking.all_positions(songs.select("window_end", "song_id", F.col("listeners").alias("play_count")))
+    by_listeners = by_listeners.select("window_end", "song_id", F.col("rank").alias("listener_rank"))
+    return ranking.top_k_per_window(songs, cfg.k).join(by_listeners, ["window_end", "song_id"]).select(
+        "window_start", "window_end", "rank", "song_id", "play_count", "listeners", "top_listener_plays", "listener_rank"
+    )
+
+
+def chart_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the audit of every daily chart over archive and topic; return the stored table."""
+    audit = chart_audit(play_history(spark, tables_dir, "song_id", "user_id", "timestamp"))
+    path = run_folder(spark, "chart_audit")
+    sinks.write_chart_table(audit, path)
+    return spark.read.parquet(path).select(audit.columns)
+
+
 def chart_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily top 100 over archive and topic, with each song's run in the chart; return the stored table."""
-    columns = ["song_id", "timestamp", "song_name", "artist"]
-    plays = charts.archive(spark, tables_dir).select(columns).union(topic.whole_topic_plays(spark, tables_dir).select(columns))
+    plays = play_history(spark, tables_dir, "song_id", "timestamp", "song_name", "artist")
     history = with_chart_runs(ranking.window_top_k(windows.latest_attributes(plays, DAILY), DAILY))
     path = run_folder(spark, "chart_history")
     sinks.write_chart_table(history, path)

@@ -69,3 +69,23 @@ def test_chart_history_matches_a_plain_count(spark, data_root, folder):
     actual = monitoring.chart_history_job(spark, str(data_root / folder))
     assert sorted(map(tuple, actual.collect()), key=lambda r: r[1:3]) == expected
     assert max(r[-1] for r in expected) > 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chart_audit_matches_a_plain_count(spark, data_root, folder):
+    archive = pq.read_table(data_root / folder / "play_archive.parquet").to_pylist()
+    parsed = [parse(value)[1] for _, value in distinct_messages(data_root / folder).values()]
+    heard = defaultdict(lambda: defaultdict(Counter))
+    for play in [*archive, *filter(None, parsed)]:
+        heard[play["timestamp"] // DAY * DAY][play["song_id"]][play["user_id"]] += 1
+    expected = []
+    for day, songs in heard.items():
+        known = {song: {u: n for u, n in users.items() if u is not None} for song, users in songs.items()}
+        ranks = {song: i for i, song in enumerate(sorted(songs, key=lambda s: (-len(known[s]), s.encode())), 1)}
+        charted = sorted(songs, key=lambda s: (-songs[s].total(), s.encode()))[:100]
+        for rank, song in enumerate(charted, 1):
+            most = max(known[song].values(), default=0)
+            expected.append((day, day + DAY, rank, song, songs[song].total(), len(known[song]), most, ranks[song]))
+    actual = monitoring.chart_audit_job(spark, str(data_root / folder))
+    assert sorted(map(tuple, actual.collect())) == sorted(expected)
+    assert any(r[2] != r[7] for r in expected)
