@@ -1,38 +1,43 @@
 """Near-duplicate texts by the Jaccard similarity of their word n-grams.
 
 Two texts link when the sets of their distinct n-word shingles overlap enough.
-The search runs in two steps:
-
-* **Blocking.** Equal sets are folded into one representative. Of each set a
-  sketch is kept: its ``SKETCH`` lowest hashes. The lowest hashes of a pair's
-  union are a random sample of it, so the sketches of a linked pair share at least
-  ``least_shared`` shingles, except with a probability of at most ``MISS``. Sketches
-  that share T shingles also share one among all but the last T - 1 of each, in
-  whatever global order. Texts that share one of these meet in a block; rare
-  shingles come first, so that a common passage seldom makes one. Pairs whose
-  union has up to ``SKETCH`` shingles meet without any such chance.
-* **T-occurrence search.** Inside a block, the shingles' inverted lists are
-  searched for the texts that occur on at least T lists of a query text: the
-  short lists are merged, through a heap unless they are large, and the long ones
-  are only probed for what the merge found (DivideSkip). Overlaps are exact.
-
-Only components are asked for, so texts known to be connected are not compared
-again. Blocks above ``BLOCK_TEXTS`` are split: first each part is searched
-together with the block's first text, which joins most of a large group of near
-copies at a cost in proportion to it; what is then still apart is compared part
-by part, so no link is lost and no task holds a whole group.
+Equal sets are folded into one representative; the others are found by
+T-occurrence search, first on sketches, then on whole texts:
+
+* **Sketches.** Of each set the ``SKETCH`` lowest hashes are kept. The lowest hashes
+  of a pair's union are a random sample of it, so the sketches of a linked pair
+  share at least ``least_shared`` hashes, except with a probability of at most
+  ``MISS`` (and without any such chance where the union is no larger than a
+  sketch). A text with fewer hashes that others have too is done. The rest meet in
+  blocks: sketches that share T hashes also share one among all but the last T - 1
+  of each, in whatever global order; rare ones come first, so that a common passage
+  seldom makes a block. Components of sketches that share T hashes are the
+  candidate groups.
+* **Texts.** Only texts of candidate groups move, each to its one group, where
+  overlaps are exact.
+
+Either search goes through the inverted lists of a block for the sets that occur on
+at least T lists of a query set: the short lists are merged, through a heap unless
+they are large, and the long ones are only probed for what the merge found
+(DivideSkip). Only components are asked for, so sets known to be connected are not
+compared again.
+
+Blocks above ``PART_BYTES`` are split: first each part is searched together with the
+block's first text, which joins most of a large group of near copies at a cost in
+proportion to it; what is then still apart is compared part by part, so no link is
+lost and no task holds a whole group.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.llm.batches import sorted_groups, texts_of
@@ -41,8 +46,8 @@ from hitparade.session import materialize
 
 # Lowest hashes kept of a set, and the chance at which the sketches of a linked pair may share too few of them.
 SKETCH, MISS = 32, 1e-9
-# Texts in one part of a block; a shingle that more texts have is common.
-BLOCK_TEXTS = 256
+# Bytes of texts or sketches in one part of a block, which a task holds at a time.
+PART_BYTES = 16 << 20
 # DivideSkip's weight of merging against probing.
 MU = 0.002
 # Entries up to which short lists are merged through a heap in Python.
@@ -158,40 +163,134 @@ class InvertedLists:
         return np.concatenate(found)
 
 
-def joined_in_block(sets: list[np.ndarray], percent: int) -> list[int]:
-    """For each set the index of its component's first set, linked where 100 x overlap >= percent x union."""
+def joined_in_block(sets: list[np.ndarray], percent: int, shares: np.ndarray | None = None) -> list[int]:
+    """For each set the index of its component's first set, linked where 100 x overlap >= percent x union.
+
+    With ``shares``, sets link that have in common the larger of their two numbers in it.
+    """
     first = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets], np.int64)
     lists = InvertedLists(sets)
+    least = -(-percent * sizes // 100) if shares is None else shares
     # A text can only link if others share enough of its shingles.
-    unasked = np.flatnonzero(100 * lists.shared() >= percent * sizes).tolist()
+    likely = lists.shared() >= least
     done = np.zeros(len(sets), bool)
-    # At the end the unasked texts lie in one component; every other pair has been asked or is connected.
-    while len(np.unique(first[unasked])) > 1:
-        asked = unasked.pop()
-        done[asked] = True
-        needed = -(-percent * (sizes + sizes[asked]) // (100 + percent))
-        needed[done | (first == first[asked])] = NEVER
-        linked = np.unique(first[[asked, *lists.search(sets[asked], -(-percent * int(sizes[asked]) // 100), needed)]])
-        first[np.isin(first, linked)] = linked[0]
+    top, most = 0, 1
+    # The largest component need not be asked: any pair across components has a text outside of it.
+    while len(waiting := np.flatnonzero(likely & ~done & (first != top))):
+        for asked in waiting.tolist():
+            if first[asked] == top:
+                continue
+            done[asked] = True
+            if shares is None:
+                needed = -(-percent * (sizes + sizes[asked]) // (100 + percent))
+            else:
+                needed = np.maximum(shares, shares[asked])
+            needed[done | (first == first[asked])] = NEVER
+            found = lists.search(sets[asked], int(least[asked]), needed)
+            if not len(found):
+                continue
+            linked = np.unique(first[[asked, *found]])
+            both = np.isin(first, linked)
+            first[both] = linked[0]
+            if (texts := int(both.sum())) > most or top in linked:
+                top, most = linked[0], texts
     return first.tolist()
 
 
-def _search(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges found in blocks: ``members`` has the block's keys (four longs) and an id."""
+def _search(members: DataFrame, joined: Callable[[pa.Table], list[int]]) -> DataFrame:
+    """Edges found in the parts of blocks, stored; ``joined`` gives each row of a part the first row of its component."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in sorted_groups(batches, 4):
-            rows = rows.combine_chunks()
-            ids = rows.column(4).to_numpy()
-            sets = [shingle_set(text, size) for text in texts_of(rows.column(5).combine_chunks())]
-            roots = np.array(joined_in_block(sets, percent))
-            linked = ids != ids[roots]
-            yield pa.record_batch({"a": ids[linked], "b": ids[roots][linked]})
+            if rows.num_rows > 1:
+                rows = rows.combine_chunks()
+                ids, roots = rows["doc_id"].to_numpy(), np.array(joined(rows))
+                linked = ids != ids[roots]
+                yield pa.record_batch({"a": ids[linked], "b": ids[roots][linked]})
+
+    keys = ["block", "kind", "part_a", "part_b"]
+    rows = members.select(*keys, "doc_id", "shares", "load").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+    return materialize(rows.mapInArrow(run, "a long, b long"), "shingle_links")
+
 
-    keys = ["token", "kind", "part_a", "part_b"]
-    with_text = members.join(docs, "doc_id").select(*keys, "doc_id", "text")
-    return with_text.repartition(*keys).sortWithinPartitions(*keys, "doc_id").mapInArrow(run, "a long, b long")
+def _parts(weight: Column) -> Column:
+    return F.greatest(F.lit(1), F.ceil(weight / PART_BYTES)).cast("long")
+
+
+def _linked(rows: DataFrame, joined: Callable[[pa.Table], list[int]]) -> DataFrame:
+    """Edges that connect what is linked inside each block.
+
+    ``rows`` is a stored table of ``block``, ``doc_id``, ``weight`` (bytes),
+    ``shares`` and ``load``. Blocks above ``PART_BYTES`` are searched in parts.
+    """
+    zero = F.lit(0).cast("long")
+    whole = {"kind": zero, "part_a": zero, "part_b": zero}
+    blocks = rows.groupBy("block").agg(F.sum("weight").alias("weight"), F.min("doc_id").alias("hub"))
+    large = blocks.where(F.col("weight") > PART_BYTES).select("block", "hub", _parts(F.col("weight")).alias("parts"))
+    large = materialize(large, "large_blocks")
+    if large.isEmpty():
+        return _search(rows.withColumns(whole), joined)
+    split = rows.join(large, "block")
+    dealt = split.where("doc_id != hub").withColumns(whole | {"part_b": F.pmod(F.xxhash64("doc_id"), "parts")})
+    hubs = split.where("doc_id = hub").withColumns(whole | {"part_b": F.explode(F.sequence(zero, F.col("parts") - 1))})
+    small = rows.join(large, "block", "left_anti").withColumns(whole)
+    found = _search(small.unionByName(dealt.union(hubs).drop("hub", "parts")), joined)
+    return found.union(_search(_still_apart(split.drop("hub", "parts"), found), joined))
+
+
+def _still_apart(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of split blocks to compare again: those of different components, part against part.
+
+    A block's largest component needs no comparison within itself, so its parts
+    only meet the parts of the block's other texts, which also meet each other.
+    """
+    nodes = connected_components(found).withColumnRenamed("node", "doc_id")
+    placed = rows.join(nodes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = materialize(placed, "split_blocks")
+    by_component = placed.groupBy("block", "component").agg(F.sum("weight").alias("weight"))
+    totals = by_component.groupBy("block").agg(
+        F.sum("weight").alias("weight"), F.max(F.struct("weight", "component")).alias("top"), F.count("*").alias("components")
+    )
+    totals = totals.where("components > 1").select(
+        "block", F.col("top.component").alias("top"), _parts(F.col("top.weight")).alias("top_parts"),
+        _parts(F.col("weight") - F.col("top.weight")).alias("parts"),
+    )
+    split = placed.join(materialize(totals, "split_totals"), "block")
+    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    one, two = F.lit(1).cast("long"), F.lit(2).cast("long")
+    digest = F.xxhash64("doc_id")
+    top = split.where("component = top").withColumns(
+        {"kind": one, "part_a": spread("parts"), "part_b": F.pmod(digest, "top_parts")}
+    )
+    others = split.where("component != top").withColumn("part", F.pmod(digest, "parts"))
+    against = others.withColumns({"kind": one, "part_a": F.col("part"), "part_b": spread("top_parts")})
+    among = others.where("parts > 1").withColumn("other", spread("parts")).withColumns(
+        {"kind": two, "part_a": F.least("part", "other"), "part_b": F.greatest("part", "other")}
+    )
+    columns = ["block", "kind", "part_a", "part_b", "doc_id", "shares", "load"]
+    return top.select(columns).union(against.select(columns)).union(among.select(columns))
+
+
+def _sketch_rows(firsts: DataFrame, percent: int) -> DataFrame:
+    """Each text's shared sketch hashes, once for each hash that leads it to a block.
+
+    Only texts whose sketch has enough hashes in common with others get a row.
+    """
+    # A small set is its own sketch, of which a linked one shares its part.
+    shares = F.least(F.lit(least_shared(percent)), F.ceil(F.size("sketch") * percent / 100)).cast("long")
+    every = firsts.select("doc_id", shares.alias("shares"), F.explode("sketch").alias("token"))
+    common = every.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
+    # One plan at every size: the shared hashes grow with the texts.
+    held = every.join(common.hint("merge"), "token").groupBy("doc_id").agg(
+        F.min("shares").alias("shares"), F.sort_array(F.collect_set(F.struct("texts", "token")))["token"].alias("common")
+    )
+    leading = F.slice("common", F.lit(1), (F.size("common") - F.col("shares") + 1).cast("int"))
+    # 31 bits of a hash are enough to find candidates; an accidental match only adds one.
+    short = F.transform("common", lambda token: token.bitwiseAND(0x7FFFFFFF).cast("int"))
+    return held.where("size(common) >= shares").select(
+        F.explode(leading).alias("block"), "doc_id", (F.size("common") * 8).alias("weight"), "shares", short.alias("load")
+    )
 
 
 def near_duplicates(
@@ -208,91 +307,28 @@ def near_duplicates(
     sets = materialize(set_sketches(docs, size), "shingle_sketches")
     same = ["n_shingles", "print_a", "print_b"]
     full = sets.where("n_shingles > 0 and doc_id is not null")
-    classes = materialize(full.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "shingle_classes")
-    copies = full.join(classes, same).where("doc_id != first_id").select("doc_id", "first_id")
-
-    firsts = full.join(classes.select(F.col("first_id").alias("doc_id"), *same), ["doc_id", *same])
-    firsts = firsts.dropDuplicates(["doc_id", *same]).select("doc_id", "sketch")
-    postings = materialize(_postings(firsts, percent), "shingle_postings")
-    blocks = (
-        postings.groupBy("token")
-        .agg(
-            F.count("*").alias("texts"),
-            F.min("doc_id").alias("hub"),
-            F.max("doc_id").alias("last"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("members"),
-        )
-        .where("texts > 1")
-        # Shingles with the same texts make one block.
-        .groupBy("texts", "hub", "last", "members")
-        .agg(F.min("token").alias("token"))
-        .select("token", "texts", "hub", F.ceil(F.col("texts") / BLOCK_TEXTS).alias("parts"))
-    )
-    blocks = materialize(blocks, "shingle_blocks")
-
-    member = postings.join(blocks, "token")
-    part = F.pmod(F.xxhash64("doc_id"), "parts")
-    zero = F.lit(0).cast("long")
-    hubs = blocks.where("parts > 1").select(
-        "token", zero.alias("kind"), zero.alias("part_a"), F.explode(F.sequence(zero, F.col("parts") - 1)).alias("part_b"),
-        F.col("hub").alias("doc_id"),
+    classes = full.groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
+    classes = materialize(classes.select(*same, "first.*").withColumnRenamed("doc_id", "first_id"), "shingle_classes")
+    copies = full.select("doc_id", *same).join(classes.select("first_id", *same), same)
+    copies = copies.where("doc_id != first_id").select("doc_id", "first_id")
+
+    def alike(rows: pa.Table) -> list[int]:
+        load = rows["load"].combine_chunks()
+        ends = np.cumsum(load.value_lengths().to_numpy())
+        sketches = [np.unique(s) for s in np.split(load.flatten().to_numpy(), ends[:-1])]
+        return joined_in_block(sketches, percent, rows["shares"].to_numpy())
+
+    def similar(rows: pa.Table) -> list[int]:
+        return joined_in_block([shingle_set(t, size) for t in texts_of(rows["load"].combine_chunks())], percent)
+
+    firsts = classes.select(F.col("first_id").alias("doc_id"), "sketch")
+    candidates = connected_components(_linked(materialize(_sketch_rows(firsts, percent), "sketch_blocks"), alike))
+    groups = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
+    texts = docs.join(groups.hint("merge"), "doc_id").distinct().select(
+        "block", "doc_id", F.octet_length("text").alias("weight"), F.lit(0).cast("long").alias("shares"), F.col("text").alias("load")
     )
-    first_round = member.where("parts = 1 or doc_id != hub").select(
-        "token", zero.alias("kind"), zero.alias("part_a"), part.alias("part_b"), "doc_id"
-    )
-    found = materialize(_search(first_round.union(hubs), docs, size, percent), "shingle_links")
-    if blocks.where("parts > 1").limit(1).count():
-        rest = _still_apart(member.where("parts > 1"), found)
-        found = found.union(materialize(_search(rest, docs, size, percent), "shingle_links"))
+    found = _linked(materialize(texts.where("load is not null"), "candidate_texts"), similar)
     nodes = connected_components(found.union(copies)).withColumnRenamed("node", "doc_id")
-    return sets.join(nodes, "doc_id", "left").select(
+    return sets.select("doc_id", "n_shingles").join(nodes, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
-
-
-def _postings(firsts: DataFrame, percent: int) -> DataFrame:
-    """(token, doc_id) of the shingles that lead each text to blocks: its sketch, rare ones first, without the last."""
-    every = firsts.select("doc_id", F.explode("sketch").alias("token"))
-    common = every.groupBy("token").agg(F.count("*").alias("texts")).where(F.col("texts") > BLOCK_TEXTS)
-    common = materialize(common, "common_shingles")
-    by_count = F.sort_array(F.collect_list(F.struct("texts", "token")))
-    held = every.join(common, "token").groupBy("doc_id").agg(by_count["token"].alias("common"))
-    none = F.array().cast("array<long>")
-    marked = firsts.join(held, "doc_id", "left").withColumn("common", F.coalesce("common", none))
-    ordered = F.concat(F.array_except("sketch", "common"), "common")
-    # A small set is its own sketch, of which a linked one shares its part.
-    shared = F.least(F.lit(least_shared(percent)), F.ceil(F.size("sketch") * percent / 100)).cast("int")
-    return marked.select("doc_id", F.explode(F.slice(ordered, 1, F.size("sketch") - shared + 1)).alias("token"))
-
-
-def _still_apart(member: DataFrame, found: DataFrame) -> DataFrame:
-    """Members of split blocks to compare again: those of different components, part against part.
-
-    A block's largest component needs no comparison within itself, so its parts
-    only meet the parts of the block's other texts, which also meet each other.
-    """
-    nodes = connected_components(found).withColumnRenamed("node", "doc_id")
-    placed = member.join(nodes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    placed = materialize(placed.select("token", "doc_id", "component"), "split_blocks")
-    by_component = placed.groupBy("token", "component").agg(F.count("*").alias("texts"))
-    totals = by_component.groupBy("token").agg(
-        F.sum("texts").alias("texts"), F.max(F.struct("texts", "component")).alias("top")
-    )
-    parts = lambda n: F.greatest(F.lit(1), F.ceil(n / BLOCK_TEXTS)).cast("long")
-    totals = totals.where("texts > top.texts").select(
-        "token", F.col("top.component").alias("top"),
-        parts(F.col("top.texts")).alias("top_parts"), parts(F.col("texts") - F.col("top.texts")).alias("parts"),
-    )
-    rows = placed.join(materialize(totals, "split_totals"), "token")
-    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    one, two = F.lit(1).cast("long"), F.lit(2).cast("long")
-    digest = F.xxhash64("doc_id")
-    top = rows.where("component = top").select(
-        "token", one.alias("kind"), spread("parts").alias("part_a"), F.pmod(digest, "top_parts").alias("part_b"), "doc_id"
-    )
-    others = rows.where("component != top").withColumn("part", F.pmod(digest, "parts"))
-    against = others.select("token", one.alias("kind"), F.col("part").alias("part_a"), spread("top_parts").alias("part_b"), "doc_id")
-    among = others.where("parts > 1").withColumn("other", spread("parts")).select(
-        "token", two.alias("kind"), F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"), "doc_id"
-    )
-    return top.union(against).union(among)

@@ -50,10 +50,11 @@ def test_block_search_matches_all_pairs(monkeypatch, heap_entries, percent):
         assert jaccard.joined_in_block(sets, percent) == list(roots(n, links).values())
 
 
-def test_near_duplicate_texts_match_all_pairs(spark, monkeypatch):
-    """Made-up texts with copies and edits; small blocks make the search split them."""
+@pytest.mark.parametrize("part_bytes", [2000, 16 << 20])
+def test_near_duplicate_texts_match_all_pairs(spark, monkeypatch, part_bytes):
+    """Made-up texts with copies and edits; small parts make the search split its blocks."""
     random.seed(5)
-    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(jaccard, "PART_BYTES", part_bytes)
     base = [[f"w{random.randrange(300)}" for _ in range(random.choice([3, 40, 120]))] for _ in range(12)]
     texts = []
     for words in base:
