@@ -25,6 +25,17 @@ from hitparade.sources.topic import RECORD_KEY, decode_values
 PANE_DDL = "pane_start long, song_id string, play_count long, latest struct<ts: long, song_name: string, artist: string>"
 
 
+def undelivered(delivery: DataFrame, records: VersionedTable) -> DataFrame:
+    """The delivery's records that no version of ``records`` holds, each once."""
+    paths = [records.path(v) for v in records.versions()]
+    if not paths:
+        return delivery.dropDuplicates(RECORD_KEY)
+    # Deliveries overlap at their ends only: earlier records below the new ones need no look.
+    first = delivery.agg(F.min("record_offset")).first()[0]
+    known = records.spark.read.schema(records.schema).parquet(*paths).where(F.col("record_offset") >= F.lit(first))
+    return delivery.dropDuplicates(RECORD_KEY).join(known, RECORD_KEY, "left_anti")
+
+
 @dataclass
 class CurrentCharts:
     """Charts under ``root`` with what their next refresh needs: partial counts and the records counted so far.
@@ -42,25 +53,14 @@ class CurrentCharts:
         self.panes = VersionedTable(self.spark, f"{self.root}/panes", PANE_DDL)
         self.records = VersionedTable(self.spark, f"{self.root}/records", "topic_partition int, record_offset long")
 
-    def _new_records(self, delivery: DataFrame) -> DataFrame:
-        """The delivery's records that no earlier one held, parsed, each once."""
-        plays = P.classify(delivery).select(*RECORD_KEY, F.col("reason").isNull().alias("is_play"), *P.play_columns())
-        plays = plays.dropDuplicates(RECORD_KEY)
-        paths = [self.records.path(v) for v in self.records.versions()]
-        if not paths:
-            return plays
-        # Deliveries overlap at their ends only: earlier records below the new ones need no look.
-        first = delivery.agg(F.min("record_offset")).first()[0]
-        known = self.spark.read.schema(self.records.schema).parquet(*paths).where(F.col("record_offset") >= F.lit(first))
-        return plays.join(known, RECORD_KEY, "left_anti")
-
     def refresh(self, delivery: DataFrame) -> DataFrame:
         """Add a delivery of topic records; returns the charts of the windows it touches.
 
         ``new_plays`` tells how many of a song's plays in the window are new.
         Delivering the same records again touches no window.
         """
-        fresh = materialize(self._new_records(delivery), "delivered_records")
+        plays = P.classify(delivery).select(*RECORD_KEY, F.col("reason").isNull().alias("is_play"), *P.play_columns())
+        fresh = materialize(undelivered(plays, self.records), "delivered_records")
         version = (self.records.latest() or 0) + 1
         earlier = [self.panes.path(v) for v in self.records.versions()]
         self.panes.write(windows.pane_counts(fresh.where("is_play"), cfg=self.cfg), version)
