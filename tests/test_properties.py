@@ -51,3 +51,17 @@ def test_retried_micro_batch_rewrites_not_duplicates(spark, small_dir, tmp_path)
     assert_same_rows(streamed, batch)
     write(first, 0)  # an old batch replayed must not see later boards
     assert_same_rows(B.read_board_history(spark, out).toPandas(), batch)
+
+
+def test_boards_are_made_once_for_counts_that_leave_them_unchanged():
+    """Made-up window: 5,000 songs with one play each, of which only the first three reach the board."""
+    import pyarrow as pa
+
+    from hitparade.operators.emission import _running_boards
+
+    songs = [f"s{i:04d}" for i in range(5_000)]
+    columns = {"window_start": 0, "window_end": 3_600_000, "song_id": songs, "song_name": None, "artist": "Ann", "play_count": 1, "arrives": 1}
+    rows = pa.RecordBatch.from_pylist([{**columns, "song_id": song} for song in songs])
+    boards = [board for batch in _running_boards(iter([rows]), k=3) for board in batch.to_pylist()]
+    assert [len(board["triggers"]) for board in boards] == [1, 1, 4_998]
+    assert [board["song_id"] for board in boards] == [songs[:1], songs[:2], songs[:3]]
