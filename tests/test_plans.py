@@ -34,7 +34,10 @@ def test_no_python_on_the_hot_path(spark, small_dir):
 
 def test_aggregations_combine_before_shuffling(spark, small_dir):
     plan = plan_text(charts.archive_window_counts(spark, small_dir))
-    assert "partial_count" in plan and "partial_sum" in plan
+    # Counts are combined before the first shuffle, and no row per window is shuffled after it.
+    above, below = plan.rsplit("Exchange", 1)
+    assert "partial_count" in below and "partial_count" not in above
+    assert "hashpartitioning(song_id" in above and "hashpartitioning(window_start" not in plan
 
 
 def test_payloads_are_parsed_before_the_shuffle(spark, small_dir):

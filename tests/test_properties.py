@@ -65,3 +65,18 @@ def test_boards_are_made_once_for_counts_that_leave_them_unchanged():
     boards = [board for batch in _running_boards(iter([rows]), k=3) for board in batch.to_pylist()]
     assert [len(board["triggers"]) for board in boards] == [1, 1, 4_998]
     assert [board["song_id"] for board in boards] == [songs[:1], songs[:2], songs[:3]]
+
+
+def test_only_partial_counts_are_shuffled_for_windows(spark, small_dir):
+    counts = windows.latest_attributes(charts.archive(spark, small_dir))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(song_id" in plan and "hashpartitioning(window_start" not in plan
+
+
+def test_partial_counts_of_one_pane_add_up(spark):
+    """Made-up deliveries: two rows for one pane, and the latest label in the earlier row."""
+    schema = "pane_start long, song_id string, play_count long, latest struct<ts: long, song_name: string, artist: string>"
+    rows = [(0, "a", 2, (9, "New", "Ann")), (0, "a", 1, (5, "Old", "Ann")), (3_600_000, "a", 4, (3_600_001, "Newest", "Ann"))]
+    got = windows.roll_up_panes(spark.createDataFrame(rows, schema)).toPandas().sort_values("window_start")
+    assert list(got.window_start) == [300_000 * i for i in range(-11, 13)]
+    assert list(got.play_count) == [3] * 12 + [4] * 12 and list(got.song_name) == ["New"] * 12 + ["Newest"] * 12
