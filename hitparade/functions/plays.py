@@ -57,19 +57,22 @@ def classify(records: DataFrame, value_col: str = "value") -> DataFrame:
     value = F.col(value_col)
     # As the only element of an array: a second object or stray text after the first breaks the array.
     elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
-    keys = F.json_object_keys(value)
+    # Filters are not moved below a generator, where they would parse the payload again for every condition.
+    payload = F.struct(elements.alias("elements"), F.json_object_keys(value).alias("keys"))
+    parsed = records.withColumn("_parsed", F.explode_outer(F.array(payload)))
+    keys = F.col("_parsed.keys")
     malformed = (
         value.isNull()
         | ~value.rlike(_OBJECT_SHAPE)
-        | F.col("_elements").isNull()
-        | (F.size("_elements") != 1)
+        | F.col("_parsed.elements").isNull()
+        | (F.size("_parsed.elements") != 1)
         | F.col("_payload").isNull()
         | keys.isNull()
     )
     missing = F.size(F.array_except(_required_keys(), keys)) > 0
-    parsed = records.withColumn("_elements", elements).withColumn("_payload", F.get("_elements", F.lit(0)))
+    parsed = parsed.withColumn("_payload", F.get("_parsed.elements", F.lit(0)))
     reason = F.when(malformed, F.lit(MALFORMED)).when(missing, F.lit(MISSING_FIELD))
-    return parsed.withColumn("reason", reason).drop("_elements")
+    return parsed.withColumn("reason", reason).drop("_parsed")
 
 
 def coerce_millis(text: Column) -> Column:

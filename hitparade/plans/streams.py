@@ -88,10 +88,14 @@ def watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plays_per_closed_window(
-    records: DataFrame, counts: DataFrame, watermark: int | None, cfg: LeaderboardConfig = DEFAULT
+    arrivals: DataFrame, counts: DataFrame, watermark: int | None, cfg: LeaderboardConfig = DEFAULT
 ) -> DataFrame:
-    """Per closed window: plays counted by a stream (``counts``) and its other plays, dropped as late."""
-    plays = windows.window_counts(P.parse_plays(records, keep=()), cfg)
+    """Per closed window: plays counted by a stream (``counts``) and its other plays, dropped as late.
+
+    ``arrivals`` holds the stream's plays per pane, so no play is read again.
+    """
+    panes = arrivals.groupBy("pane_start").agg(F.sum("play_count").alias("play_count"))
+    plays = windows.sliding_windows(panes, cfg, "pane_start")
     both = plays.select("window_start", "window_end", F.col("play_count").alias("all_plays"), F.lit(0).alias("counted_plays")).union(
         counts.select("window_start", "window_end", F.lit(0), "play_count")
     )
@@ -107,9 +111,10 @@ def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     Late rows per micro-batch, as the stream reports them, are stored with the run's metrics.
     """
     layout = _layout(spark, "late_plays")
-    query = _replay_counts(spark, layout, _land(spark, layout, tables_dir), DEFAULT)
+    _replay_counts(spark, layout, _land(spark, layout, tables_dir), DEFAULT)
     emitted = spark.read.parquet(f"{layout.output}/window_counts")
-    return plays_per_closed_window(spark.read.parquet(layout.arrived), emitted, S.final_watermark_ms(query))
+    arrivals = spark.read.parquet(layout.arrivals("window_counts"))
+    return plays_per_closed_window(arrivals, emitted, S.final_watermark_ms(spark, layout))
 
 
 def stream_peak_board(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,9 +161,10 @@ def live_board_job(spark: SparkSession, tables_dir: str, console: bool = True) -
     """
     layout = _layout(spark, "live_board_job")
     for table in WHOLE_TOPIC_TABLES:
-        query = run_live_board(spark, _land(spark, layout, tables_dir, table), layout.root, console=console, available_now=True)
+        run_live_board(spark, _land(spark, layout, tables_dir, table), layout.root, console=console, available_now=True)
     counts = spark.read.parquet(f"{layout.output}/counts")
-    totals = plays_per_closed_window(spark.read.parquet(layout.arrived), counts, S.final_watermark_ms(query))
+    arrivals = spark.read.parquet(layout.arrivals("window_counts"))
+    totals = plays_per_closed_window(arrivals, counts, S.final_watermark_ms(spark, layout))
     reports = B.read_reports(spark, layout.output).select("window_end", "report")
     return totals.join(reports, "window_end", "left").select("window_start", "window_end", "counted_plays", "dropped_plays", "report")
 
@@ -212,13 +218,13 @@ def backfill_then_stream(
     stream = handed.unionByName(S.stream_plays(records))
 
     def after_handover(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("window_end") > F.lit(handover_mark)).drop("latest_ts")
+        return batch.where(F.col("window_end") > F.lit(handover_mark))
 
     sink = B.board_writer(layout.output, layout.board_state, cfg, window_filter=after_handover)
     query = S.start_counts(S.closed_window_counts(stream, cfg), layout, cfg, available_now=True, sink=sink)
     S.await_all(query)
 
-    watermark = S.final_watermark_ms(query)
+    watermark = S.final_watermark_ms(spark, layout, cfg)
     board = B.latest_board(spark, layout.board_state)
     everything = spark.read.parquet(handover).select(*[f.name for f in PLAY.fields]).unionByName(
         P.parse_plays(spark.read.parquet(layout.arrived), keep=()).select(*[f.name for f in PLAY.fields])

@@ -35,7 +35,7 @@ def chart_writer(out: str, cfg: LeaderboardConfig = DEFAULT) -> Callable[[DataFr
     """Write each closed window's top-K chart under ``out/batch=<id>``."""
 
     def write(counts: DataFrame, batch_id: int) -> None:
-        chart = ranking.window_top_k(counts.select(*[c for c in counts.columns if c != "latest_ts"]), cfg)
+        chart = ranking.window_top_k(counts, cfg)
         chart.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     return write
@@ -65,9 +65,7 @@ def board_writer(
     def write(counts: DataFrame, batch_id: int) -> None:
         spark = counts.sparkSession
         table = VersionedTable(spark, state_root, PEAK_DDL)
-        closed = counts.drop("latest_ts") if "latest_ts" in counts.columns else counts
-        if window_filter is not None:
-            closed = window_filter(counts)
+        closed = counts if window_filter is None else window_filter(counts)
         if keep_counts:
             closed.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
             closed = spark.read.parquet(f"{out}/counts/batch={batch_id}")

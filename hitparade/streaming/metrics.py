@@ -14,6 +14,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from hitparade.streaming.closing import BATCH_FIGURES
+
 METRICS_DDL = (
     "query string, batch_id long, started_at string, duration_ms long, input_rows long, "
     "dropped_by_watermark long, state_rows long, watermark string, end_offsets string"
@@ -66,6 +68,7 @@ class BatchMetrics(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         row = batch_metrics(json.loads(event.progress.json))
+        row |= BATCH_FIGURES.get(row["query"], {}).get(row["batch_id"], {})
         if row["query"] in self.folders:
             jvm = self.spark.sparkContext._jvm
             path = jvm.org.apache.hadoop.fs.Path(f"{self.folders[row['query']]}/batch-{row['batch_id']:09d}.json")

@@ -8,11 +8,11 @@ The stream runs as two chained queries:
    restarted consumer reads again, count once. (A Kafka source tracks offsets
    in its checkpoint and can feed step 2 directly.)
 2. **window counts**: the clean records are parsed, given a watermark on
-   event time (10 s by default) and counted per song in sliding windows. In
-   append mode a window is emitted once, when the watermark passes its end;
+   event time (10 s by default) and counted per song in sliding windows (see
+   ``closing``). A window is emitted once, when the watermark passes its end;
    later plays are late for it but still count in windows that are open.
 
-Closed windows then reach batch operators through ``foreachBatch``: a window
+Closed windows then reach batch operators: a window
 closes for all songs in the same micro-batch, so its chart is complete, and the
 peak board is advanced from the previous batch's board (see ``board``).
 
@@ -23,7 +23,6 @@ restart resumes after the last processed record with its open windows intact.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hitparade.config import DEFAULT, LeaderboardConfig
 from hitparade.functions import plays as P
 from hitparade.schemas import TOPIC_RECORD
+from hitparade.sources.state_store import VersionedTable
 from hitparade.sources.topic import distinct_stream_records
+from hitparade.streaming.closing import BATCH_FIGURES, ClosedWindowCounts, watermark
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -73,6 +74,14 @@ class StreamLayout:
     def output(self) -> str:
         return f"{self.root}/output"
 
+    def open_panes(self, query: str) -> str:
+        """Partial counts of the windows that a counting query holds open."""
+        return f"{self.root}/open_panes/{query}"
+
+    def arrivals(self, query: str) -> str:
+        """Plays per pane of every micro-batch of a counting query, late ones included."""
+        return f"{self.root}/arrivals/{query}"
+
     @property
     def board_state(self) -> str:
         return f"{self.root}/board_state"
@@ -160,52 +169,36 @@ def closed_window_counts(
     cfg: LeaderboardConfig = DEFAULT,
     key: str = "song_id",
     labels: tuple[str, ...] = ("song_name", "artist"),
-) -> DataFrame:
+) -> ClosedWindowCounts:
     """Per (window, key) counts, emitted once per window when the watermark passes its end.
 
     Columns: ``window_start, window_end`` (epoch ms), ``key``, the labels of the
-    window's latest counted play, ``latest_ts`` and ``play_count``. The
-    aggregation is partial before its shuffle, so a hot song is combined on
-    the map side, and its state is evicted once the window is emitted.
+    window's latest counted play and ``play_count``. Plays are combined where they are
+    read, and kept by pane only while a window that holds them is open.
     """
-    size = f"{cfg.size_ms // 1000} seconds"
-    slide = f"{cfg.slide_ms // 1000} seconds"
-    aggs = [F.count(F.lit(1)).alias("play_count"), F.max(F.struct("timestamp", *labels)).alias("latest")]
-    counted = (
-        plays.withWatermark("event_time", cfg.delay)
-        .groupBy(F.window("event_time", size, slide).alias("window"), F.col(key))
-        .agg(*aggs)
-    )
-    return counted.select(
-        F.unix_millis(F.col("window.start")).alias("window_start"),
-        F.unix_millis(F.col("window.end")).alias("window_end"),
-        F.col(key),
-        *[F.col(f"latest.{f}").alias(f) for f in labels],
-        F.col("latest.timestamp").alias("latest_ts"),
-        F.col("play_count").cast("bigint").alias("play_count"),
-    )
+    return ClosedWindowCounts(plays.withWatermark("event_time", cfg.delay), cfg, key, labels)
 
 
 def start_counts(
-    counts: DataFrame,
+    counts: ClosedWindowCounts,
     layout: StreamLayout,
     cfg: LeaderboardConfig = DEFAULT,
     available_now: bool = False,
     name: str = "window_counts",
     sink=None,
 ) -> StreamingQuery:
-    """Start query 2: closed window counts to a Parquet table, or to ``sink`` via foreachBatch."""
-    writer = (
-        counts.writeStream.queryName(name)
+    """Start query 2: closed window counts to a Parquet table, or to ``sink``, a function of (counts, batch id)."""
+
+    def store(closed: DataFrame, batch_id: int) -> None:
+        closed.write.mode("overwrite").parquet(f"{layout.output}/{name}/batch={batch_id}")
+
+    return (
+        counts.plays.writeStream.queryName(name)
         .option("checkpointLocation", layout.checkpoint(name))
-        .outputMode("append")
         .trigger(**trigger_options(cfg, available_now))
+        .foreachBatch(counts.writer(name, layout.open_panes(name), layout.arrivals(name), sink or store))
+        .start()
     )
-    if sink is None:
-        writer = writer.format("parquet").option("path", f"{layout.output}/{name}")
-    else:
-        writer = writer.foreachBatch(sink)
-    return writer.start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -218,18 +211,14 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    return sum(
-        op.get("numRowsDroppedByWatermark", 0) or 0
-        for progress in query.recentProgress
-        for op in progress.get("stateOperators", [])
-    )
+    """Plays that came late in a counting query's last run, once for each window they missed."""
+    return sum(batch["dropped_by_watermark"] for batch in BATCH_FIGURES.get(query.name, {}).values())
 
 
-def final_watermark_ms(query: StreamingQuery) -> int | None:
-    """The event-time watermark after the query's last batch, in epoch ms."""
-    for progress in reversed(query.recentProgress):
-        mark = progress.get("eventTime", {}).get("watermark")
-        if mark:
-            return int(datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1000)
-    return None
+def final_watermark_ms(
+    spark: SparkSession, layout: StreamLayout, cfg: LeaderboardConfig = DEFAULT, name: str = "window_counts"
+) -> int | None:
+    """The event-time watermark after a counting query's last batch, in epoch ms."""
+    table = VersionedTable(spark, layout.open_panes(name))
+    last = table.latest()
+    return None if last is None else watermark(table.read(last), cfg)

@@ -6,11 +6,12 @@ import pandas as pd
 import pytest
 
 from hitparade.config import DEFAULT
-from hitparade.operators import ranking
+from hitparade.operators import ranking, windows
 from hitparade.plans import streams
 from hitparade.sources.topic import read_landed_stream
 from hitparade.streaming import board as B
 from hitparade.streaming import pipeline as S
+from hitparade.streaming.closing import BATCH_FIGURES
 from lateness_model import arrival_plays, bounds
 
 T10 = 1_705_312_800_000
@@ -203,3 +204,28 @@ def test_no_record_is_lost_however_the_topic_is_split(spark, small_dir, tmp_path
     pd.testing.assert_frame_equal(
         got.sort_values(key, ignore_index=True)[list(want.columns)], want.sort_values(key, ignore_index=True), check_dtype=False
     )
+
+
+@pytest.mark.parametrize("slide", [5 * MIN, 7 * MIN])
+def test_a_play_is_kept_once_for_all_its_windows(spark, tmp_path, slide):
+    """Made-up plays in three micro-batches; 60 minutes are no whole number of 7-minute slides."""
+    cfg = DEFAULT.with_(slide_ms=slide, board_bucket_ms=12 * slide)
+    plays = [(T10 + i * MIN, "AB"[i % 2]) for i in range(0, 300, 3)]
+    landing = tmp_path / "landing"
+    schema = "topic_partition int, record_offset bigint, record_time timestamp, value string"
+    for i in range(3):
+        rows = [_record(n, event, event, song) for n, (event, song) in enumerate(plays) if n * 3 // len(plays) == i]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(landing / f"step={i}"))
+    layout = S.StreamLayout(str(tmp_path / "run"))
+    records = read_landed_stream(spark, str(landing / "*"), max_files_per_trigger=1)
+    query = S.start_counts(S.closed_window_counts(S.stream_plays(records), cfg), layout, cfg, available_now=True)
+    S.await_all(query)
+    kept = [batch["state_rows"] for batch in BATCH_FIGURES[query.name].values()]
+    assert len(kept) == 3 and max(kept) < len(plays)
+    emitted = spark.read.parquet(f"{layout.output}/window_counts").drop("batch").toPandas()
+    frame = spark.createDataFrame([(t, s, f"Song {s}", "Ann") for t, s in plays], "timestamp long, song_id string, song_name string, artist string")
+    every = windows.latest_attributes(frame, cfg).where(f"window_end <= {plays[-1][0] - cfg.delay_ms}").toPandas()
+    order = ["window_end", "song_id"]
+    pd.testing.assert_frame_equal(
+        emitted.sort_values(order, ignore_index=True)[list(every.columns)], every.sort_values(order, ignore_index=True)
+    )
