@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hitparade.operators import ranking
 from hitparade.plans import charts, topic
 from hitparade.sources.replay import in_arrival_order
 
@@ -55,6 +56,18 @@ def test_a_replay_shuffles_records_once(spark, small_dir):
     assert dealt.count() == dealt.select(key).distinct().count() == records.select(key).distinct().count()
 
 
+def test_ranks_leave_counts_where_they_are(spark):
+    """Counts are not shuffled again to meet the shift of their task, whatever their size."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        counts = spark.range(100).selectExpr("id % 3 AS window_end", "string(id) AS song_id", "id % 7 AS play_count")
+        plan = plan_text(ranking.all_positions(counts))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_global_top_k_is_bounded(spark, small_dir):
     plan = plan_text(charts.archive_peak_top_k(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
