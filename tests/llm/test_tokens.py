@@ -36,6 +36,13 @@ def test_agenda_equals_the_library(piece_model):
     assert encoder.encode(texts) == encoder.library.encode(texts)
 
 
+def test_short_words_merge_together_as_they_do_alone(piece_model):
+    encoder = pieces.PieceEncoder(piece_model)
+    words = sorted({pieces.SPACE + t.replace(" ", pieces.SPACE) for t in random_texts(2000)}, key=len)
+    words = [w for w in words if len(w) <= pieces.SHORT_WORD]
+    assert encoder.merge_words(words) == [encoder._word(w) for w in words]
+
+
 def test_piece_round_trip_of_odd_texts(odd_docs, piece_model):
     library = pieces.PieceEncoder(piece_model).library
     texts = {r["doc_id"]: r["text"] or "" for r in odd_docs.collect()}
