@@ -18,6 +18,9 @@ list is read once to tell a missing key from a JSON null.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,19 +61,20 @@ def classify(records: DataFrame, value_col: str = "value") -> DataFrame:
     # As the only element of an array: a second object or stray text after the first breaks the array.
     elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
     # Filters are not moved below a generator, where they would parse the payload again for every condition.
-    payload = F.struct(elements.alias("elements"), F.json_object_keys(value).alias("keys"))
-    parsed = records.withColumn("_parsed", F.explode_outer(F.array(payload)))
-    keys = F.col("_parsed.keys")
+    parsed = records.withColumn("_parsed", F.explode_outer(F.array(elements)))
+    parsed = parsed.withColumn("_payload", F.get("_parsed", F.lit(0)))
+    # A field with a value has its key, so only payloads with a null field are read again for their keys.
+    filled = reduce(and_, [F.col(f"_payload.{f}").isNotNull() for f in PLAY_FIELDS])
+    keys = F.when(~filled, F.json_object_keys(value)).otherwise(_required_keys())
     malformed = (
         value.isNull()
         | ~value.rlike(_OBJECT_SHAPE)
-        | F.col("_parsed.elements").isNull()
-        | (F.size("_parsed.elements") != 1)
+        | F.col("_parsed").isNull()
+        | (F.size("_parsed") != 1)
         | F.col("_payload").isNull()
-        | keys.isNull()
+        | (~filled & keys.isNull())
     )
-    missing = F.size(F.array_except(_required_keys(), keys)) > 0
-    parsed = parsed.withColumn("_payload", F.get("_parsed.elements", F.lit(0)))
+    missing = ~filled & (F.size(F.array_except(_required_keys(), keys)) > 0)
     reason = F.when(malformed, F.lit(MALFORMED)).when(missing, F.lit(MISSING_FIELD))
     return parsed.withColumn("reason", reason).drop("_parsed")
 
@@ -80,7 +84,9 @@ def coerce_millis(text: Column) -> Column:
     # A plain decimal loses its fraction as text, since a cast to fewer places would round.
     whole = F.regexp_replace(text, r"^(\s*[+-]?[0-9]+)\.[0-9]*(\s*)$", "$1$2")
     as_decimal = whole.try_cast("decimal(38,9)")
-    return F.coalesce(as_decimal.try_cast("bigint"), F.lit(0).cast("bigint"))
+    # Nearly all are plain digits, which need no decimal.
+    digits = F.when(text.rlike("^[0-9]{1,18}$"), text.try_cast("bigint"))
+    return F.coalesce(digits, as_decimal.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def event_time(millis: Column) -> Column:

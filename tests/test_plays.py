@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -168,3 +169,10 @@ def test_a_payload_that_is_not_text_is_quarantined(spark):
     records = from_kafka_rows(kafka.withColumn("timestamp", F.current_timestamp()))
     bad = P.invalid_records(records).first()
     assert (bad["record_offset"], bad["reason"]) == (7, P.MALFORMED)
+
+
+def test_keys_are_read_only_where_a_field_is_null(spark):
+    plays = P.parse_plays(spark.createDataFrame([(0, 1, GOOD)], "topic_partition int, record_offset long, value string"))
+    plan = plays._jdf.queryExecution().optimizedPlan().toString()
+    reads = re.findall(r"(\S+) \S*json_?object_?keys", plan, re.IGNORECASE)
+    assert reads and set(reads) == {"THEN"}
